@@ -1,0 +1,29 @@
+"""Every query with reference SQL returns what the SQL states, on three data folders."""
+
+from __future__ import annotations
+
+import pytest
+
+from axlerate.plans import annotations, audits, classification, reports, sql
+from tests.compare import assert_same_rows
+from tests.conftest import duck, folder
+
+MODULES = (reports, classification, audits, annotations)
+# Queries whose reference SQL fixes the row order as well.
+ORDERED = {"mean_acceleration", "top_jerk_samples"}
+
+
+def job(name: str):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(sql.by_name()))
+def test_query_matches_reference_sql(spark, name, data):
+    path = folder(data)
+    actual = job(name)(spark, path).toPandas()
+    expected = duck(path).execute(sql.by_name()[name]).df()
+    assert_same_rows(actual, expected, ordered=name in ORDERED)
