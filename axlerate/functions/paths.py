@@ -18,12 +18,18 @@ def _col(c: Column | str) -> Column:
 
 def file_name(path: Column | str) -> Column:
     """The text after the path's last '/' (the whole path when it has none)."""
-    return F.regexp_extract(_col(path), r"(?s)([^/]*)$", 1)
+    return F.substring_index(_col(path), "/", -1)
 
 
 def event_type_from_name(name: Column | str) -> Column:
-    """A file name up to (not including) its last '_'; '' when there is none."""
-    return F.regexp_extract(_col(name), r"(?s)^(.*)_[^_]*$", 1)
+    """A file name up to (not including) its last '_'; '' when there is none.
+
+    Plain string functions rather than a regular expression: this runs on every
+    line, and a suffix search is linear in the name's length.
+    """
+    n = _col(name)
+    suffix = F.substring_index(n, "_", -1)
+    return F.when(F.instr(n, "_") > 0, F.left(n, F.length(n) - F.length(suffix) - 1)).otherwise(F.lit(""))
 
 
 def event_type_from_path(path: Column | str) -> Column:
@@ -34,7 +40,10 @@ def event_type_from_path(path: Column | str) -> Column:
 def vehicle_from_path(path: Column | str) -> Column:
     """The first '/'-separated segment starting with 'veh-', NULL if there is none."""
     p = _col(path)
-    return F.when(p.rlike(r"(^|/)veh-"), F.regexp_extract(p, r"(?s)(?:^|/)(veh-[^/]*)", 1))
+    after_first = F.substr(p, F.instr(p, "/veh-") + F.lit(1))
+    return F.when(p.startswith("veh-"), F.substring_index(p, "/", 1)).when(
+        F.instr(p, "/veh-") > 0, F.substring_index(after_first, "/", 1)
+    )
 
 
 def decode_file_uri(uri: Column | str) -> Column:

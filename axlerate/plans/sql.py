@@ -501,10 +501,32 @@ SELECT event_type, label, kind, to_timestamp(min(sec)) AS start, to_timestamp(ma
 FROM f GROUP BY event_type, label, kind, grp"""
 
 
+
+EXPORT_UNIFIED_CSV = f"""SELECT row_index AS c0, {_event_type('source_file')} AS event_type, label, "timestamp", {_CH}
+FROM sensor_samples"""
+
+WRITE_CLASSIFIED_BY_DAY = f"""WITH {_SAMPLES}, {_BUCKETS}, {_CLASSIFIED}
+SELECT *, (date_timestamp AT TIME ZONE 'UTC')::DATE AS day FROM c"""
+
+# The stored table after merging a fresh classification on the key.
+UPSERTED_CLASSIFICATION = f"""WITH {_SAMPLES}, {_BUCKETS}, {_CLASSIFIED}
+SELECT date_timestamp, event_type, label, accel_x, accel_y, accel_z, gyro_roll, gyro_pitch, gyro_yaw,
+  last_timestamp, last_accel_x, last_accel_y, last_accel_z, jerk_x, jerk_y, jerk_z,
+  is_accelerating, is_breaking, is_turning_left, is_turning_right
+FROM bucket_history h
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.date_timestamp = h.date_timestamp
+  AND c.event_type = h.event_type AND c.label = h.label)
+UNION ALL SELECT * FROM c"""
+
+
+# Statements that are building blocks for others rather than one query's result.
+_NOT_QUERIES = {"UPSERTED_CLASSIFICATION"}
+
+
 def by_name() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     return {
         name.lower(): text
         for name, text in globals().items()
-        if name.isupper() and not name.startswith("_") and isinstance(text, str)
+        if name.isupper() and not name.startswith("_") and isinstance(text, str) and name not in _NOT_QUERIES
     }
