@@ -160,3 +160,11 @@ def turn_flags_fixed_threshold(spark: SparkSession, folder: str, threshold: floa
 def sampling_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds whose series had no data in the second before."""
     return _sampling_gaps(_resample_seconds(samples(spark, folder)))
+
+
+def smooth_high_frequency_noise(spark: SparkSession, folder: str, half_width_us: int = 100_000) -> DataFrame:
+    """The classified table computed from samples smoothed by a centred moving average."""
+    from axlerate.operators.classify import classify_manoeuvres
+    from axlerate.operators.smoothing import smooth_samples
+
+    return classify_manoeuvres(smooth_samples(samples(spark, folder), half_width_us))
