@@ -84,9 +84,21 @@ def classify_manoeuvres(
     keys: Sequence[str] = SERIES,
     threshold: float | None = None,
     chunk_s: int = BUCKET_CHUNK_S,
+    materialize: bool = False,
 ) -> DataFrame:
-    """Samples -> one-second means -> the 20-column classified table (one row per bucket)."""
-    return classify_buckets(resample_seconds(samples, keys), keys, threshold, chunk_s)
+    """Samples -> one-second means -> the 20-column classified table (one row per bucket).
+
+    The bucket table is read three times (the rows, each chunk's last bucket, and
+    sigma). With ``materialize`` it is written once as Parquet to the session's
+    shared checkpoint folder, so the samples are scanned once instead of three
+    times; the bucket table is about a twentieth of the samples at 20 Hz.
+    """
+    buckets = resample_seconds(samples, keys)
+    if materialize:
+        from axlerate.sinks.files import stage_table
+
+        buckets = stage_table(buckets, "buckets")
+    return classify_buckets(buckets, keys, threshold, chunk_s)
 
 
 def turn_flags_fixed_threshold(buckets: DataFrame, threshold: float = 0.05) -> DataFrame:

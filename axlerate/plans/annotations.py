@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from axlerate.operators import annotations as A
-from axlerate.operators.classify import classify_manoeuvres as _classify
 from axlerate.operators.resample import resample_seconds
-from axlerate.plans.common import samples, table
+from axlerate.plans.common import classified, samples, table
 
 
 def annotate_buckets(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +22,6 @@ def annotation_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_vs_annotation_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of the rule flags against reviewer annotations."""
-    classified = _classify(samples(spark, folder))
-    pairs = A.annotate_buckets(classified, table(spark, folder, "annotations"))
-    return A.rule_vs_annotation_agreement(classified, pairs)
+    rows = classified(spark, folder)
+    pairs = A.annotate_buckets(rows, table(spark, folder, "annotations"))
+    return A.rule_vs_annotation_agreement(rows, pairs)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from axlerate.operators import compare, fleet, listing, quality
-from axlerate.operators.classify import classify_manoeuvres as _classify
-from axlerate.plans.common import raw_lines, samples, table
+from axlerate.plans.common import classified, raw_lines, samples, table
 from axlerate.schema import CLASSIFIED_COLUMNS
 from axlerate.session import job_dir
 from axlerate.sinks.files import write_parquet
@@ -87,13 +86,13 @@ def sample_rate_profile(spark: SparkSession, folder: str) -> DataFrame:
 def check_result_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the keyed result database would refuse: stored plus freshly classified."""
     stored = table(spark, folder, "bucket_history").select(*CLASSIFIED_COLUMNS)
-    fresh = _classify(samples(spark, folder))
+    fresh = classified(spark, folder)
     return quality.check_result_contract(stored.unionByName(fresh))
 
 
 def compare_stored_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Stored result table versus a fresh classification, key by key."""
-    return compare.compare_stored_buckets(table(spark, folder, "bucket_history"), _classify(samples(spark, folder)))
+    return compare.compare_stored_buckets(table(spark, folder, "bucket_history"), classified(spark, folder))
 
 
 def vehicle_activity(spark: SparkSession, folder: str) -> DataFrame:

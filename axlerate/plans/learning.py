@@ -7,9 +7,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from axlerate.operators import learned
-from axlerate.operators.classify import classify_manoeuvres
-from axlerate.plans.common import samples, table
+from axlerate.plans.common import classified as classified_table, table
 from axlerate.session import job_dir, shared_dir
+from axlerate.sinks.files import stage_table
 
 
 def learn_manoeuvre_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -18,10 +18,10 @@ def learn_manoeuvre_classifier(spark: SparkSession, folder: str, model_path: str
     The model goes to ``model_path`` (a new folder in the shared checkpoint
     folder by default); ``{model_path}_metrics`` holds held-out accuracy, the
     majority-class share and the held-out count as one JSON line. The classified
-    table is checkpointed once, since features, labels and scoring all read it.
+    table is staged once as Parquet, since features, labels and scoring all read it.
     """
     shared_dir(spark)
-    classified = classify_manoeuvres(samples(spark, folder)).checkpoint()
+    classified = stage_table(classified_table(spark, folder), "classified")
     features = learned.bucket_features(classified)
     truth = learned.labelled_buckets(classified, table(spark, folder, "annotations")).select(
         "date_timestamp", "event_type", "label", "truth"

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from axlerate.operators.classify import classify_manoeuvres
-from axlerate.plans.common import samples, tagged_lines
+from axlerate.plans.common import classified, tagged_lines
 from axlerate.schema import CLASSIFIED_SCHEMA, UNIFIED_SCHEMA
 from axlerate.session import job_dir, use_utc
 from axlerate.sinks import csv_export, store
@@ -16,7 +15,7 @@ BY_DAY_SCHEMA = T.StructType(CLASSIFIED_SCHEMA.fields + [T.StructField("day", T.
 
 def upsert_classified_into(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
     """Classifies the folder's samples and merges the rows into the stored table at ``store_root``."""
-    return store.upsert(spark, store_root, classify_manoeuvres(samples(spark, folder)))
+    return store.upsert(spark, store_root, classified(spark, folder))
 
 
 def write_classified_by_day(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -26,7 +25,7 @@ def write_classified_by_day(spark: SparkSession, folder: str, path: str | None =
     prunes to the matching partition folders.
     """
     target = path or job_dir(spark, "classified_by_day")
-    store.write_by_day(classify_manoeuvres(samples(spark, folder)), target)
+    store.write_by_day(classified(spark, folder), target)
     return spark.read.schema(BY_DAY_SCHEMA).parquet(target)
 
 

@@ -9,6 +9,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
+        if s.dtype == object and s.notna().any() and type(s.dropna().iloc[0]).__name__ == "date":
+            s = pd.to_datetime(s)
         if str(s.dtype).startswith("datetime64"):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)

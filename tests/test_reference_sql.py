@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from axlerate.plans import annotations, audits, classification, reports, sql
+from axlerate.plans import annotations, audits, classification, learning, reports, sql, stores, views
 from tests.compare import assert_same_rows
 from tests.conftest import duck, folder
 
-MODULES = (reports, classification, audits, annotations)
+MODULES = (reports, classification, audits, annotations, stores, learning, views)
 # Queries whose reference SQL fixes the row order as well.
 ORDERED = {"mean_acceleration", "top_jerk_samples"}
 
