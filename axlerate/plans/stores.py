@@ -29,10 +29,10 @@ def write_classified_by_day(spark: SparkSession, folder: str, path: str | None =
     return spark.read.schema(BY_DAY_SCHEMA).parquet(target)
 
 
-def reset_result_table(spark: SparkSession, store_root: str) -> DataFrame:
-    """Empties the stored result table and returns it read back (zero rows, 20 columns)."""
+def reset_result_table(spark: SparkSession, store_root: str, view: str = "jerked_truck_events") -> DataFrame:
+    """Empties the stored result table, re-registers its view, returns it read back (zero rows)."""
     use_utc(spark)
-    return store.reset(spark, store_root)
+    return store.reset(spark, store_root, view=view)
 
 
 def export_unified_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

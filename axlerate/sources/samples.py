@@ -8,6 +8,8 @@ Lines with only NULL channels stay samples, and averages skip their NULLs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,14 @@ def usable_samples(raw: DataFrame, path_col: str = "source_file", keep: tuple[st
     )
 
 
+def union_recordings(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union of sample tables by column name; duplicates are kept."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def project_samples(tagged: DataFrame) -> DataFrame:
     """The sample table's nine columns in their fixed order, with their fixed types."""
     return tagged.select(
