@@ -160,18 +160,20 @@ def late_arrival_report(recordings: DataFrame, raw: DataFrame, late_after_s: flo
 def late_file_impact(recordings: DataFrame, samples_with_file: DataFrame) -> DataFrame:
     """Per arriving file: buckets it revises that earlier arrivals filled, and its new buckets.
 
-    Each bucket's first arrival is a partial aggregate over its distinct files, so a
-    bucket shared by very many files costs one row per task.
+    A bucket is revised by every file but the first to arrive with samples in it.
+    The first arrival comes from one window per bucket over its distinct files, so
+    the (file, bucket) pairs are computed and shuffled once.
     """
+    from pyspark.sql import Window
+
     sec = F.unix_seconds(F.timestamp_micros(F.col("timestamp")))
     pairs = samples_with_file.select("source_file", "event_type", "label", sec.alias("_sec")).distinct()
     order = recordings.select(
         F.col("file_path").alias("source_file"), F.struct("arrived_at", "file_path").alias("_arrival")
     )
-    timed = pairs.join(order, "source_file")
-    first = timed.groupBy("event_type", "label", "_sec").agg(F.min("_arrival").alias("_first"))
-    marked = timed.join(first, ["event_type", "label", "_sec"]).withColumn(
-        "_revised", (F.col("_arrival") != F.col("_first")).cast("long")
+    bucket = Window.partitionBy("event_type", "label", "_sec")
+    marked = pairs.join(order, "source_file").withColumn(
+        "_revised", (F.col("_arrival") != F.min("_arrival").over(bucket)).cast("long")
     )
     per_file = marked.groupBy("source_file").agg(
         F.sum("_revised").alias("revised_buckets"), F.count(F.lit(1)).alias("_all")

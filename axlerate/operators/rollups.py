@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from axlerate.operators.buckets import BUCKET_CHUNK_S
 from axlerate.operators.lag import previous_in_series
 from axlerate.schema import SERIES
+from axlerate.sinks.files import stage_table
 
 # Episode kinds and the flag each one follows.
 KINDS = (
@@ -38,7 +39,7 @@ def flag_share_per_series(classified: DataFrame, keys: Sequence[str] = SERIES) -
 
 
 def manoeuvre_episodes(
-    classified: DataFrame, keys: Sequence[str] = SERIES, chunk_s: int = BUCKET_CHUNK_S
+    classified: DataFrame, keys: Sequence[str] = SERIES, chunk_s: int = BUCKET_CHUNK_S, materialize: bool = False
 ) -> DataFrame:
     """Maximal runs of flagged buckets whose starts are exactly one second apart.
 
@@ -47,7 +48,9 @@ def manoeuvre_episodes(
     missing, more than a second back, or unflagged. Runs are numbered without a
     window over whole series: starts are counted per (series, kind, day chunk),
     a running sum over the small per-chunk table gives each chunk's offset, and
-    a run's rows then share ``offset + starts so far``.
+    a run's rows then share ``offset + starts so far``. The flagged rows feed both
+    the running count and the per-chunk totals; with ``materialize`` they are
+    written once to the shared checkpoint folder instead of being computed twice.
     """
     kinds = F.explode(
         F.array(*[F.struct(F.lit(k).alias("kind"), F.col(f).alias("flag")) for k, f in KINDS])
@@ -66,7 +69,9 @@ def manoeuvre_episodes(
         }
     )
     series = F.struct(*[F.col(k) for k in run_keys]).alias("_series")
-    starts = starts.withColumn("_series", series)
+    starts = starts.withColumn("_series", series).select(*run_keys, "_sec", "_start", "_chunk", "_series")
+    if materialize:
+        starts = stage_table(starts, "episode_starts")
     in_chunk = Window.partitionBy("_series", "_chunk").orderBy("_sec").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -22,6 +22,8 @@ def annotation_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_vs_annotation_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of the rule flags against reviewer annotations."""
-    rows = classified(spark, folder)
+    from axlerate.sinks.files import stage_table
+
+    rows = stage_table(classified(spark, folder), "classified")
     pairs = A.annotate_buckets(rows, table(spark, folder, "annotations"))
     return A.rule_vs_annotation_agreement(rows, pairs)

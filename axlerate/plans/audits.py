@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from axlerate.operators import compare, fleet, listing, quality
 from axlerate.plans.common import classified, raw_lines, samples, table
 from axlerate.schema import CLASSIFIED_COLUMNS
-from axlerate.session import job_dir
+from axlerate.session import job_dir, shared_dir
 from axlerate.sinks.files import write_parquet
 
 
@@ -80,7 +80,8 @@ def per_recording_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_rate_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling interval and irregular steps per recording."""
-    return quality.sample_rate_profile(samples(spark, folder, keep=("source_file",)))
+    shared_dir(spark)
+    return quality.sample_rate_profile(samples(spark, folder, keep=("source_file",)), materialize=True)
 
 
 def check_result_contract(spark: SparkSession, folder: str) -> DataFrame:

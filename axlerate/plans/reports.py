@@ -167,4 +167,7 @@ def smooth_high_frequency_noise(spark: SparkSession, folder: str, half_width_us:
     from axlerate.operators.classify import classify_manoeuvres
     from axlerate.operators.smoothing import smooth_samples
 
-    return classify_manoeuvres(smooth_samples(samples(spark, folder), half_width_us))
+    from axlerate.session import shared_dir
+
+    shared_dir(spark)
+    return classify_manoeuvres(smooth_samples(samples(spark, folder), half_width_us), materialize=True)
