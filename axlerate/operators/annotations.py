@@ -1,4 +1,4 @@
-"""Reviewer annotations: attach them to buckets, find conflicts, score the rule flags."""
+"""Annotator labels: attach them to buckets, find conflicts, score the rule flags."""
 
 from __future__ import annotations
 

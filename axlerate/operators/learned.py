@@ -1,4 +1,4 @@
-"""A learned manoeuvre classifier: the reviewer annotations as labels, bucket features as input.
+"""A learned manoeuvre classifier: the annotator labels as labels, bucket features as input.
 
 Labelled buckets are those whose overlapping annotations agree on one manoeuvre.
 Features come only from the bucket's own row and its series' neighbours (the

@@ -1,4 +1,4 @@
-"""Jobs joining reviewer annotations with the per-second buckets."""
+"""Jobs joining annotator labels with the per-second buckets."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def annotation_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_vs_annotation_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """Precision and recall of the rule flags against reviewer annotations."""
+    """Precision and recall of the rule flags against annotator labels."""
     from axlerate.sinks.files import stage_table
 
     rows = stage_table(classified(spark, folder), "classified")

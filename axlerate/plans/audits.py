@@ -57,7 +57,7 @@ def late_file_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines breaking the input contract, written beside the clean sample table.
+    """Lines breaking the input rules, written beside the clean sample table.
 
     Writes ``samples`` and ``rejects`` under a new folder in the shared checkpoint
     folder and returns the rejects read back.
@@ -109,3 +109,16 @@ def event_type_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def series_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Recordings of one event type that overlap in time."""
     return fleet.series_overlap_report(samples(spark, folder, keep=("source_file",)))
+
+
+def tag_event_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its event type, a manual override by exact file name taking precedence."""
+    from pyspark.sql import functions as F
+
+    from axlerate.sources.samples import tag_event_type_with_overrides
+
+    lines = tag_event_type_with_overrides(raw_lines(spark, folder), table(spark, folder, "type_overrides"))
+    return lines.select(
+        "source_file", F.col("row_index").cast("long"), "event_type", "label", "timestamp",
+        "accel_x", "accel_y", "accel_z", "gyro_roll", "gyro_pitch", "gyro_yaw",
+    )

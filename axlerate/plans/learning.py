@@ -1,4 +1,4 @@
-"""Learned alternative to the rule flags, trained on reviewer annotations."""
+"""Learned alternative to the rule flags, trained on annotator labels."""
 
 from __future__ import annotations
 

@@ -171,3 +171,10 @@ def smooth_high_frequency_noise(spark: SparkSession, folder: str, half_width_us:
 
     shared_dir(spark)
     return classify_manoeuvres(smooth_samples(samples(spark, folder), half_width_us), materialize=True)
+
+
+def project_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed nine-column sample table: event type, label, timestamp, six channels."""
+    from axlerate.sources.samples import project_samples as _project
+
+    return _project(samples(spark, folder))

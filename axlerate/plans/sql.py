@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Specification SQL (DuckDB dialect) stating what each query returns.
 
 Each constant reads the tables as views named after them (``sensor_samples``,
 ``recordings``, ``bucket_history``, ...). The tests compare every query with its
@@ -519,12 +519,19 @@ WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.date_timestamp = h.date_timestamp
 UNION ALL SELECT * FROM c"""
 
 
+PROJECT_SAMPLES = f"""WITH {_SAMPLES}
+SELECT event_type, label, "timestamp", {_CH} FROM s"""
+
+TAG_EVENT_TYPE = f"""SELECT x.source_file, x.row_index,
+  coalesce(o.event_type, {_event_type('x.source_file')}) AS event_type, x.label, x."timestamp", {', '.join('x.' + c for c in _CH.split(', '))}
+FROM sensor_samples x LEFT JOIN type_overrides o ON o.file_name = {_NAME.format(p='x.source_file')}"""
+
 # Statements that are building blocks for others rather than one query's result.
 _NOT_QUERIES = {"UPSERTED_CLASSIFICATION"}
 
 
 def by_name() -> dict[str, str]:
-    """Query name -> reference SQL, for every query that has one."""
+    """Query name -> specification SQL, for every query that has one."""
     return {
         name.lower(): text
         for name, text in globals().items()

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, and the test-data folders."""
+"""Shared test setup: one local Spark session, and the test-data folders."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The hand-computed fixture: six samples in two recordings, checked value by value."""
+"""Hand-computed example: six samples in two recordings, checked value by value."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what the SQL states, on three data folders."""
+"""Every query with specification SQL returns what the SQL states, on two data folders."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import duck, folder
 
 MODULES = (reports, classification, audits, annotations, stores, learning, views)
-# Queries whose reference SQL fixes the row order as well.
+# Queries whose specification SQL fixes the row order as well.
 ORDERED = {"mean_acceleration", "top_jerk_samples"}
 
 
@@ -22,7 +22,7 @@ def job(name: str):
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(sql.by_name()))
-def test_query_matches_reference_sql(spark, name, data):
+def test_query_matches_specification_sql(spark, name, data):
     path = folder(data)
     actual = job(name)(spark, path).toPandas()
     expected = duck(path).execute(sql.by_name()[name]).df()
