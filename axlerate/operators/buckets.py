@@ -28,6 +28,7 @@ def previous_bucket(
         lag_cols=("_sec", *ACCEL),
         chunk=chunk_s,
         prefix="_prev",
+        unique_time=True,
     )
     return lagged.withColumnsRenamed({f"_prev{a}": f"last_{a}" for a in ACCEL})
 
@@ -63,7 +64,7 @@ def sampling_gaps(
     keyed = buckets.select("date_timestamp", *keys).withColumn(
         "_sec", F.unix_seconds(F.col("date_timestamp"))
     )
-    lagged = previous_in_series(keyed, keys, "_sec", (), ("_sec",), chunk_s, prefix="_prev")
+    lagged = previous_in_series(keyed, keys, "_sec", (), ("_sec",), chunk_s, prefix="_prev", unique_time=True)
     return lagged.where(F.col("_prev_sec").isNotNull() & (F.col("_sec") - F.col("_prev_sec") > 1)).select(
         "date_timestamp",
         *keys,

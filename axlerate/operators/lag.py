@@ -29,6 +29,7 @@ def previous_in_series(
     chunk: int,
     prefix: str = "prev_",
     time_range: tuple[int, int] | None = None,
+    unique_time: bool = False,
 ) -> DataFrame:
     """Adds ``{prefix}{c}`` for each ``c`` in ``lag_cols``: its value on the previous row.
 
@@ -36,7 +37,9 @@ def previous_in_series(
     all ascending with NULLs first; ``time_col`` must be a non-NULL number. ``chunk``
     is the chunk width in ``time_col`` units. With ``time_range=(lo, hi)`` only rows
     with ``lo <= time_col <= hi`` are returned, but their predecessors still come
-    from the whole series.
+    from the whole series. ``unique_time`` promises one row per time in a series
+    (buckets, distinct timestamps): each chunk's last row is then found with
+    ``max_by`` on fixed-width values, which Spark runs as a hash aggregate.
     """
     series = F.struct(*[F.col(k) for k in keys])
     t = F.col(time_col)
@@ -44,15 +47,22 @@ def previous_in_series(
     base = df.withColumn("_series", series).withColumn("_chunk", chunk_of)
 
     # Last row of every (series, chunk): the greatest row in the window's order.
-    order_and_lag = list(dict.fromkeys([time_col, *order_cols, *lag_cols]))
-    tails = base.groupBy("_series", "_chunk").agg(
-        F.max(F.struct(*[F.col(c) for c in order_and_lag])).alias("_tail")
-    )
+    if unique_time and not order_cols:
+        tails = base.groupBy("_series", "_chunk").agg(
+            *[F.max_by(F.col(c), t).alias(f"_tail_{c}") for c in lag_cols]
+        )
+        tail_of = {c: F.col(f"_tail_{c}") for c in lag_cols}
+    else:
+        order_and_lag = list(dict.fromkeys([time_col, *order_cols, *lag_cols]))
+        tails = base.groupBy("_series", "_chunk").agg(
+            F.max(F.struct(*[F.col(c) for c in order_and_lag])).alias("_tail")
+        )
+        tail_of = {c: F.col("_tail")[c] for c in lag_cols}
     by_chunk = Window.partitionBy("_series").orderBy("_chunk")
     heads = tails.select(
         "_series",
         "_chunk",
-        *[F.lag(F.col("_tail")[c]).over(by_chunk).alias(f"_head_{c}") for c in lag_cols],
+        *[F.lag(tail_of[c]).over(by_chunk).alias(f"_head_{c}") for c in lag_cols],
     )
 
     rows = base

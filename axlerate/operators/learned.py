@@ -30,7 +30,7 @@ _NEXT = ("accel_x", "accel_y", "accel_z", "gyro_yaw")
 def bucket_features(classified: DataFrame, chunk_s: int = BUCKET_CHUNK_S) -> DataFrame:
     """Classified buckets with next-bucket channels (``next_*``, 0 when absent) and a gap measure."""
     keyed = classified.withColumn("_neg", -F.unix_seconds(F.col("date_timestamp")))
-    ahead = previous_in_series(keyed, SERIES, "_neg", (), ("_neg", *_NEXT), chunk_s, prefix="_n")
+    ahead = previous_in_series(keyed, SERIES, "_neg", (), ("_neg", *_NEXT), chunk_s, prefix="_n", unique_time=True)
     return ahead.withColumns(
         {
             **{f"next_{c}": F.coalesce(F.col(f"_n{c}"), F.col(c)) for c in _NEXT},

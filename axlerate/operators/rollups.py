@@ -59,7 +59,7 @@ def manoeuvre_episodes(
         *keys, F.unix_seconds(F.col("date_timestamp")).alias("_sec"), kinds.alias("_k")
     ).select(*keys, "_sec", F.col("_k.kind").alias("kind"), F.col("_k.flag").alias("flag"))
     run_keys = [*keys, "kind"]
-    lagged = previous_in_series(long, run_keys, "_sec", (), ("_sec", "flag"), chunk_s, prefix="_p")
+    lagged = previous_in_series(long, run_keys, "_sec", (), ("_sec", "flag"), chunk_s, prefix="_p", unique_time=True)
     starts = lagged.where(F.col("flag") == 1).withColumns(
         {
             "_start": F.when(
