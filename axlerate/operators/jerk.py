@@ -11,8 +11,9 @@ from axlerate.functions.rates import guarded_rate
 from axlerate.operators.lag import previous_in_series
 from axlerate.schema import ACCEL, CHANNELS, SERIES
 
-# Chunk width of the per-sample lag: ten minutes of samples per task and series.
-SAMPLE_CHUNK_US = 600 * 1_000_000
+# Chunk width of the per-sample lag: one minute of a series per window task, so even a
+# series holding a large share of the fleet sorts a bounded slice at a time.
+SAMPLE_CHUNK_US = 60 * 1_000_000
 
 
 def sample_jerk(
