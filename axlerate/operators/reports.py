@@ -170,20 +170,27 @@ def describe_samples(tagged: DataFrame) -> DataFrame:
 
 
 def _wide_stats(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """``*keys, column_name, count, mean, stddev, min, max`` per numeric column."""
-    long = describe_columns(df, numeric=columns, keys=keys)
-    stats = ("count", "mean", "stddev", "min", "max")
-    return (
-        long.groupBy(*keys, "column_name")
-        .pivot("statistic", list(stats))
-        .agg(F.first("value"))
-        .select(
-            *keys,
-            "column_name",
-            F.col("count").cast("long").alias("count"),
-            *[F.col(s).alias(s) for s in stats[1:]],
+    """``*keys, column_name, count, mean, stddev, min, max`` per numeric column, in one aggregate."""
+    aggs: list[Column] = []
+    for c in columns:
+        aggs += _stats_row(c, F.col(c), numeric=True)
+    wide = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    rows = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(f"{c}__count").cast("long").alias("count"),
+                    F.col(f"{c}__mean").alias("mean"),
+                    F.col(f"{c}__stddev").alias("stddev"),
+                    F.col(f"{c}__min").alias("min"),
+                    F.col(f"{c}__max").alias("max"),
+                )
+                for c in columns
+            ]
         )
     )
+    return wide.select(*keys, rows)
 
 
 def describe_jerk(jerked: DataFrame) -> DataFrame:
@@ -253,18 +260,25 @@ def jerk_percentiles_approx(
     )
 
 
-def approx_active_seconds(samples: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+def approx_active_seconds(
+    samples: DataFrame, exact_below: int = 1000, rsd: float = 0.01, materialize: bool = False
+) -> DataFrame:
     """Approximate distinct seconds with data per event type, with an exact sample count.
 
     HyperLogLog++ (``approx_count_distinct``, relative error ``rsd``) keeps a fixed
     sketch per task. Event types whose estimate is small (under twice
     ``exact_below``) are recounted exactly over their own rows only, so small
-    counts are exact and large ones cost one sketch.
+    counts are exact and large ones cost one sketch. The per-type estimates are
+    read twice; with ``materialize`` they are staged once (one row per type).
     """
     sec = epoch_second(F.col("timestamp"))
     est = samples.groupBy("event_type").agg(
         F.approx_count_distinct(sec, rsd).alias("_approx"), F.count(F.lit(1)).alias("samples")
     )
+    if materialize:
+        from axlerate.sinks.files import stage_table
+
+        est = stage_table(est, "active_seconds_estimates")
     small = est.where(F.col("_approx") < 2 * exact_below).select("event_type")
     exact = (
         samples.join(small, "event_type", "left_semi")
