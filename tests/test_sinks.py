@@ -86,3 +86,15 @@ def test_unified_csv_round_trip_is_exact(spark):
     back = csv_export.read_unified_csv(spark, path)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     assert spark.sql("SELECT count(*) AS n FROM unified_samples").first().n == 3
+
+
+def test_partition_upsert_rewrites_only_touched_days(spark):
+    path = tempfile.mkdtemp(prefix="parts-") + "/t"
+    store.upsert_partitions(spark, path, _rows(spark, [(0, "a", "0", 1.0), (86_400 + 5, "a", "0", 2.0)]))
+    day_a = os.path.join(path, "day=2026-03-02")
+    before = sorted(os.listdir(day_a))
+    new = _rows(spark, [(86_400 + 5, "a", "0", 9.0), (86_400 + 6, "b", "1", 3.0)])
+    store.upsert_partitions(spark, path, new)
+    store.upsert_partitions(spark, path, new)
+    assert sorted(os.listdir(day_a)) == before
+    assert [r[3] for r in _content(store.read_partitioned(spark, path))] == [1.0, 9.0, 3.0]
