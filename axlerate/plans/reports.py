@@ -181,3 +181,13 @@ def project_samples(spark: SparkSession, folder: str) -> DataFrame:
     from axlerate.sources.samples import project_samples as _project
 
     return _project(samples(spark, folder))
+
+
+def jerk_per_recording(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-sample jerk within each recording: the file joins the series key.
+
+    Files of one event type overlap in time, so a series-wide lag mixes vehicles;
+    here each sample's predecessor comes from its own recording.
+    """
+    keys = ("source_file", "event_type", "label")
+    return _sample_jerk(samples(spark, folder, keep=("source_file",)), keys=keys)

@@ -526,6 +526,25 @@ TAG_EVENT_TYPE = f"""SELECT x.source_file, x.row_index,
   coalesce(o.event_type, {_event_type('x.source_file')}) AS event_type, x.label, x."timestamp", {', '.join('x.' + c for c in _CH.split(', '))}
 FROM sensor_samples x LEFT JOIN type_overrides o ON o.file_name = {_NAME.format(p='x.source_file')}"""
 
+JERK_PER_RECORDING = f"""WITH {_SAMPLES},
+lagged AS (
+  SELECT *,
+    lag(accel_x) OVER w AS last_accel_x, lag(accel_y) OVER w AS last_accel_y,
+    lag(accel_z) OVER w AS last_accel_z, lag("timestamp") OVER w AS last_timestamp
+  FROM s
+  WINDOW w AS (PARTITION BY source_file, event_type, label ORDER BY "timestamp" ASC NULLS FIRST,
+    accel_x ASC NULLS FIRST, accel_y ASC NULLS FIRST, accel_z ASC NULLS FIRST,
+    gyro_roll ASC NULLS FIRST, gyro_pitch ASC NULLS FIRST, gyro_yaw ASC NULLS FIRST)
+)
+SELECT source_file, event_type, label, "timestamp", {_CH}, last_accel_x, last_accel_y, last_accel_z, last_timestamp,
+  CASE WHEN last_accel_x IS NULL OR last_timestamp IS NULL THEN 0.0
+    ELSE (accel_x - last_accel_x) / NULLIF("timestamp" - last_timestamp, 0) END AS jerk_x,
+  CASE WHEN last_accel_y IS NULL OR last_timestamp IS NULL THEN 0.0
+    ELSE (accel_y - last_accel_y) / NULLIF("timestamp" - last_timestamp, 0) END AS jerk_y,
+  CASE WHEN last_accel_z IS NULL OR last_timestamp IS NULL THEN 0.0
+    ELSE (accel_z - last_accel_z) / NULLIF("timestamp" - last_timestamp, 0) END AS jerk_z
+FROM lagged"""
+
 # Statements that are building blocks for others rather than one query's result.
 _NOT_QUERIES = {"UPSERTED_CLASSIFICATION"}
 
