@@ -70,3 +70,20 @@ def test_watermarked_means_equal_batch_for_closed_buckets(spark):
     assert streamed and set(streamed) <= set(batch_means)
     for k, v in streamed.items():
         assert v == batch_means[k]
+
+
+def test_sql_over_views_matches_the_dataframe_result(spark):
+    from pyspark.sql import functions as F
+
+    from axlerate.operators.jerk import sample_jerk
+    from axlerate.plans import views
+    from axlerate.plans.common import samples
+
+    got = _sorted(views.sql_over_views(spark, folder("odd")))
+    s = samples(spark, folder("odd"))
+    j = sample_jerk(s).groupBy("event_type", "label").agg(
+        F.count(F.lit(1)).alias("samples"), F.max("jerk_x").alias("max_jerk_x"), F.min("jerk_x").alias("min_jerk_x")
+    )
+    m = s.groupBy("event_type", "label").agg(F.avg("accel_x").alias("avg_accel_x"))
+    assert got == _sorted(j.join(m, ["event_type", "label"]))
+    assert spark.sql("SELECT count(*) AS n FROM jerked_truck_events").first().n == s.count()
