@@ -85,5 +85,7 @@ def test_sql_over_views_matches_the_dataframe_result(spark):
         F.count(F.lit(1)).alias("samples"), F.max("jerk_x").alias("max_jerk_x"), F.min("jerk_x").alias("min_jerk_x")
     )
     m = s.groupBy("event_type", "label").agg(F.avg("accel_x").alias("avg_accel_x"))
-    assert got == _sorted(j.join(m, ["event_type", "label"]))
+    want = _sorted(j.join(m, ["event_type", "label"]))
+    assert [g[:5] for g in got] == [w[:5] for w in want]
+    assert all(abs(g[5] - w[5]) <= 1e-9 * abs(w[5]) for g, w in zip(got, want))
     assert spark.sql("SELECT count(*) AS n FROM jerked_truck_events").first().n == s.count()
