@@ -45,16 +45,18 @@ def previous_in_series(
     t = F.col(time_col)
     chunk_of = F.floor(t / F.lit(chunk))
     base = df.withColumn("_series", series).withColumn("_chunk", chunk_of)
+    # Later rows never precede a row in the range; the bound reaches the scan.
+    tail_source = base.where(t <= F.lit(time_range[1])) if time_range is not None else base
 
     # Last row of every (series, chunk): the greatest row in the window's order.
     if unique_time and not order_cols:
-        tails = base.groupBy("_series", "_chunk").agg(
+        tails = tail_source.groupBy("_series", "_chunk").agg(
             *[F.max_by(F.col(c), t).alias(f"_tail_{c}") for c in lag_cols]
         )
         tail_of = {c: F.col(f"_tail_{c}") for c in lag_cols}
     else:
         order_and_lag = list(dict.fromkeys([time_col, *order_cols, *lag_cols]))
-        tails = base.groupBy("_series", "_chunk").agg(
+        tails = tail_source.groupBy("_series", "_chunk").agg(
             F.max(F.struct(*[F.col(c) for c in order_and_lag])).alias("_tail")
         )
         tail_of = {c: F.col("_tail")[c] for c in lag_cols}

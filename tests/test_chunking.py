@@ -47,3 +47,12 @@ def test_smoothing_equals_one_window_per_series(spark):
     a = sorted((r.timestamp, r.accel_x) for r in chunked.collect())
     b = sorted((r.timestamp, r.accel_x) for r in plain.collect())
     assert len(a) == len(b) and all(x[0] == y[0] and abs(x[1] - y[1]) < 1e-9 for x, y in zip(a, b))
+
+
+def test_time_slice_keeps_predecessors_from_before_the_slice(spark):
+    s = samples(spark, folder("odd"))
+    t = sorted(r.timestamp for r in s.select("timestamp").collect())
+    lo, hi = t[len(t) // 3], t[(2 * len(t)) // 3]
+    sliced = sample_jerk(s, chunk_us=7_000_000, time_range=(lo, hi))
+    full = sample_jerk(s).where(F.col("timestamp").between(lo, hi))
+    assert _sorted(sliced) == _sorted(full)
