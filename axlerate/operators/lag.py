@@ -70,11 +70,15 @@ def previous_in_series(
     rows = base
     if time_range is not None:
         lo, hi = time_range
-        rows = rows.where((t >= F.lit(lo)) & (t <= F.lit(hi)))
-        heads = heads.where(
-            (F.col("_chunk") >= F.floor(F.lit(lo) / F.lit(chunk)))
-            & (F.col("_chunk") <= F.floor(F.lit(hi) / F.lit(chunk)))
+        first, last = F.floor(F.lit(lo) / F.lit(chunk)), F.floor(F.lit(hi) / F.lit(chunk))
+        # Whole chunks go through the window, so a predecessor earlier in the first
+        # chunk is still there; the widened time bounds only let the scan skip data.
+        rows = rows.where(
+            (t >= F.lit((lo // chunk - 1) * chunk))
+            & (t < F.lit((hi // chunk + 2) * chunk))
+            & F.col("_chunk").between(first, last)
         )
+        heads = heads.where(F.col("_chunk").between(first, last))
 
     ordering = [F.col(c).asc_nulls_first() for c in [time_col, *order_cols]]
     within = Window.partitionBy("_series", "_chunk").orderBy(*ordering)
@@ -83,8 +87,10 @@ def previous_in_series(
         | {f"_in_{c}": F.lag(F.col(c)).over(within) for c in lag_cols}
     )
     joined = lagged.join(heads, ["_series", "_chunk"], "left")
-    first = F.col("_rn") == 1
+    is_first = F.col("_rn") == 1
     out = joined.withColumns(
-        {f"{prefix}{c}": F.when(first, F.col(f"_head_{c}")).otherwise(F.col(f"_in_{c}")) for c in lag_cols}
+        {f"{prefix}{c}": F.when(is_first, F.col(f"_head_{c}")).otherwise(F.col(f"_in_{c}")) for c in lag_cols}
     )
+    if time_range is not None:
+        out = out.where((t >= F.lit(time_range[0])) & (t <= F.lit(time_range[1])))
     return out.select(*df.columns, *[f"{prefix}{c}" for c in lag_cols])
