@@ -35,3 +35,11 @@ def learn_manoeuvre_classifier(spark: SparkSession, folder: str, model_path: str
     spark.createDataFrame([(json.dumps(metrics),)], "value string").write.mode("overwrite").text(f"{target}_metrics")
     print(f"held-out accuracy {result.accuracy:.3f}, majority share {result.majority_share:.3f}, n={result.held_out}")
     return predictions
+
+
+def score_with_saved_model(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """Predicts a manoeuvre for every bucket of ``folder`` with a model saved by the training job."""
+    from pyspark.ml import PipelineModel
+
+    model = PipelineModel.load(model_path)
+    return learned.predict(model, learned.bucket_features(classified_table(spark, folder)))

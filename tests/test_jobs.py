@@ -89,3 +89,12 @@ def test_sql_over_views_matches_the_dataframe_result(spark):
     assert [g[:5] for g in got] == [w[:5] for w in want]
     assert all(abs(g[5] - w[5]) <= 1e-9 * abs(w[5]) for g, w in zip(got, want))
     assert spark.sql("SELECT count(*) AS n FROM jerked_truck_events").first().n == s.count()
+
+
+def test_saved_model_scores_new_data(spark):
+    model = tempfile.mkdtemp(prefix="model-") + "/m"
+    first = learning.learn_manoeuvre_classifier(spark, folder("sf0.001"), model_path=model)
+    again = learning.score_with_saved_model(spark, folder("sf0.001"), model)
+    a = sorted((r.date_timestamp, r.event_type, r.label, r.predicted) for r in first.collect())
+    b = sorted((r.date_timestamp, r.event_type, r.label, r.predicted) for r in again.collect())
+    assert a == b
