@@ -5,12 +5,14 @@ from axlerate.functions.paths import (
     event_type_from_name,
     event_type_from_path,
     file_name,
+    source_file_name,
     vehicle_from_path,
 )
 from axlerate.functions.rates import guarded_rate
 from axlerate.functions.time import (
     bucket_start,
     epoch_second,
+    epoch_seconds,
     format_sample_time,
     format_second,
     micros_to_second,
@@ -21,6 +23,7 @@ __all__ = [
     "bucket_start",
     "decode_file_uri",
     "epoch_second",
+    "epoch_seconds",
     "event_type_from_name",
     "event_type_from_path",
     "file_name",
@@ -28,6 +31,7 @@ __all__ = [
     "format_second",
     "guarded_rate",
     "micros_to_second",
+    "source_file_name",
     "vehicle_from_path",
     "wall_clock_to_micros",
 ]

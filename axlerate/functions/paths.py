@@ -52,3 +52,8 @@ def decode_file_uri(uri: Column | str) -> Column:
     '+' is protected first, because URL decoding would turn it into a space.
     """
     return F.url_decode(F.replace(_col(uri), F.lit("+"), F.lit("%2B")))
+
+
+def source_file_name() -> Column:
+    """The path of the file a scanned line came from, as named (Spark's file metadata, decoded)."""
+    return decode_file_uri(F.col("_metadata.file_path"))

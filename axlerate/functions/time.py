@@ -46,3 +46,8 @@ def wall_clock_to_micros(text: str) -> int:
     """'yyyy-MM-dd HH:mm:ss' read as UTC, in epoch microseconds (for query bounds)."""
     moment = datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
     return int(moment.timestamp()) * 1_000_000
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """A timestamp as whole epoch seconds (a bucket start as ``last_timestamp`` stores it)."""
+    return F.unix_seconds(_col(ts))

@@ -16,6 +16,13 @@ from axlerate.schema import ACCEL, CHANNELS, SERIES
 SAMPLE_CHUNK_US = 60 * 1_000_000
 
 
+def previous_sample(samples: DataFrame, keys: Sequence[str] = SERIES, chunk_us: int = SAMPLE_CHUNK_US) -> DataFrame:
+    """Each sample with ``last_timestamp`` and ``last_accel_*`` from its series' previous sample."""
+    return previous_in_series(
+        samples, keys, "timestamp", CHANNELS, ("timestamp", *ACCEL), chunk_us, prefix="last_"
+    )
+
+
 def sample_jerk(
     samples: DataFrame,
     keys: Sequence[str] = SERIES,
