@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
-import pytest
-
 from axlerate.operators import reports
 from axlerate.operators.jerk import sample_jerk
 from axlerate.plans.common import samples
