@@ -7,6 +7,12 @@ so each overlapping pair is kept only in that cell: no duplicates and no
 all-pairs step per group. Candidate pairs are those active in the same cell, so
 a cell width near the typical interval length keeps them close to the true
 overlaps.
+
+Intervals longer than ``long_after`` (a broken clock, a mistyped end) would
+expand into very many fine cells, so pairs involving one are found on a coarse
+grid of that width instead: long intervals against all, and short against long.
+A short interval touches at most two coarse cells, every pair is produced by
+exactly one of the three joins, and the result stays exact.
 """
 
 from __future__ import annotations
@@ -31,11 +37,28 @@ def overlapping_pairs(
     start: str,
     end: str,
     width: int,
+    long_after: int | None = None,
 ) -> DataFrame:
     """Pairs (l, r) with equal ``keys`` whose [start, end] intervals share a point.
 
     Columns of ``left`` come back prefixed ``l_``, those of ``right`` ``r_``.
+    Intervals longer than ``long_after`` (default 1000 cells) pair on a coarse grid.
     """
+    coarse = long_after or width * 1000
+    is_long = (F.col(end) - F.col(start)) > F.lit(coarse)
+    short_l, long_l = left.where(~is_long), left.where(is_long)
+    short_r, long_r = right.where(~is_long), right.where(is_long)
+    return (
+        _grid_pairs(short_l, short_r, keys, start, end, width)
+        .unionByName(_grid_pairs(long_l, right, keys, start, end, coarse))
+        .unionByName(_grid_pairs(short_l, long_r, keys, start, end, coarse))
+    )
+
+
+def _grid_pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], start: str, end: str, width: int
+) -> DataFrame:
+    """The grid-cell overlap join for one cell width."""
     lcols = {c: f"l_{c}" for c in left.columns}
     rcols = {c: f"r_{c}" for c in right.columns}
     lx = explode_cells(left, start, end, width).withColumnsRenamed(lcols)

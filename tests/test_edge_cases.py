@@ -100,3 +100,21 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(tuple(r) for r in classify_manoeuvres(usable_samples(lines.coalesce(1))).collect())
     many = sorted(tuple(r) for r in classify_manoeuvres(usable_samples(lines.repartition(13))).collect())
     assert one == many
+
+
+def test_interval_pairs_with_a_very_long_interval(spark):
+    from axlerate.operators.intervals import overlapping_pairs
+
+    # Made-up intervals: one spans ten thousand cells, as a broken clock would.
+    rows = [("f", 1, 0, 5), ("f", 2, 3, 9), ("f", 3, 100, 120), ("f", 4, -50, 1_000_000), ("f", 5, 2_000_000, 2_000_001),
+            ("g", 6, 0, 10)]
+    df = spark.createDataFrame(rows, "k string, id long, s long, e long")
+    got = sorted(
+        (r.l_id, r.r_id)
+        for r in overlapping_pairs(df, df, ["k"], "s", "e", width=10, long_after=1000).collect()
+        if r.l_id < r.r_id
+    )
+    brute = sorted(
+        (a[1], b[1]) for a in rows for b in rows if a[0] == b[0] and a[1] < b[1] and max(a[2], b[2]) <= min(a[3], b[3])
+    )
+    assert got == brute == [(1, 2), (1, 4), (2, 4), (3, 4)]
