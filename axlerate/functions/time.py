@@ -37,8 +37,13 @@ def format_second(ts: Column | str) -> Column:
     return F.date_format(_col(ts), DISPLAY_FORMAT)
 
 
-def format_sample_time(micros: Column | str) -> Column:
-    """A sample time shown as its second: the fraction is always '.000'."""
+def format_sample_time(micros: Column | str, true_millis: bool = False) -> Column:
+    """A sample time shown as its second: the fraction is always '.000'.
+
+    With ``true_millis`` the fraction shows the sample's milliseconds instead.
+    """
+    if true_millis:
+        return format_second(F.timestamp_micros(_col(micros)))
     return format_second(micros_to_second(micros))
 
 

@@ -28,9 +28,13 @@ def sample_jerk(
     keys: Sequence[str] = SERIES,
     chunk_us: int = SAMPLE_CHUNK_US,
     time_range: tuple[int, int] | None = None,
+    per_us: int = 1,
 ) -> DataFrame:
     """Each sample with its series' previous sample and the jerk per microsecond.
 
+    ``per_us`` sets the time unit of the rate: 1 (the default) gives change per
+    microsecond, 1_000_000 change per second, as the per-second table uses.
+
     Samples are ordered by timestamp, then the six channels ascending with NULL
     first, so equal timestamps still have one defined order. ``last_accel_*`` and
     ``last_timestamp`` are NULL on a series' first sample; ``jerk_a`` is 0 there,
@@ -53,6 +57,8 @@ def sample_jerk(
         )
         for a in ACCEL
     }
+    if per_us != 1:
+        jerks = {k: v * F.lit(float(per_us)) for k, v in jerks.items()}
     return lagged.withColumns(jerks).select(
         *keys,
         *[c for c in samples.columns if c not in keys],

@@ -118,3 +118,18 @@ def test_interval_pairs_with_a_very_long_interval(spark):
         (a[1], b[1]) for a in rows for b in rows if a[0] == b[0] and a[1] < b[1] and max(a[2], b[2]) <= min(a[3], b[3])
     )
     assert got == brute == [(1, 2), (1, 4), (2, 4), (3, 4)]
+
+
+def test_jerk_unit_and_true_millisecond_display(spark):
+    from axlerate.functions.time import format_sample_time
+
+    f = "x/t_1.csv"
+    lines = raw(spark, [(f, 1_700_000_000_000_000, "0", 1.0, 0.0), (f, 1_700_000_000_250_000, "0", 2.0, 0.0)])
+    s = usable_samples(lines)
+    per_second = [r.jerk_x for r in sample_jerk(s, per_us=1_000_000).orderBy("timestamp").collect()]
+    assert per_second == [0.0, pytest.approx(4.0)]
+    shown = s.select(format_sample_time("timestamp").alias("a"), format_sample_time("timestamp", true_millis=True).alias("b"))
+    assert sorted(tuple(r) for r in shown.collect()) == [
+        ("2023-11-14 22:13:20.000", "2023-11-14 22:13:20.000"),
+        ("2023-11-14 22:13:20.000", "2023-11-14 22:13:20.250"),
+    ]
