@@ -70,5 +70,10 @@ def main(argv: Sequence[str]) -> None:
     spark.stop()
 
 
-if __name__ == "__main__":
+def cli() -> None:
+    """Console entry point."""
     main(sys.argv[1:])
+
+
+if __name__ == "__main__":
+    cli()
