@@ -46,6 +46,11 @@ def vehicle_from_path(path: Column | str) -> Column:
     )
 
 
+def strip_white_space(text: Column | str) -> Column:
+    """Text without leading and trailing white space, Unicode spaces included."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+
+
 def decode_file_uri(uri: Column | str) -> Column:
     """Spark's ``_metadata.file_path`` is percent-encoded; this gives the path as named.
 

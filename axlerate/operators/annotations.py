@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlerate.functions.paths import event_type_from_path
+from axlerate.functions.paths import event_type_from_path, strip_white_space
 from axlerate.functions.time import epoch_second
 from axlerate.operators.intervals import overlapping_pairs
 from axlerate.schema import BUCKET_KEY
@@ -24,7 +24,7 @@ CLASS_FLAGS = (
 
 def normalise_manoeuvre(c: Column) -> Column:
     """Manoeuvre text compared trimmed of white space and lower-cased."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(strip_white_space(c))
 
 
 def valid_annotations(annotations: DataFrame) -> DataFrame:

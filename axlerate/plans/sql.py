@@ -136,7 +136,8 @@ SELECT coalesce(stddev_samp(gyro_yaw), 0.0) AS sigma, count(gyro_yaw) AS buckets
 
 _STD = "',timestamp,accel_x,accel_y,accel_z,gyro_roll,gyro_pitch,gyro_yaw,label'"
 _NAME = "regexp_extract({p}, '([^/]*)$', 1)"
-_STRIP = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+# Leading and trailing white space, Unicode spaces included.
+_STRIP = "regexp_replace({x}, '^[\\s\\x0b\\x{{85}}\\p{{Z}}]+|[\\s\\x0b\\x{{85}}\\p{{Z}}]+$', '', 'g')"
 _VEHICLE = (
     "CASE WHEN regexp_matches(source_file, '(^|/)veh-') "
     "THEN regexp_extract(source_file, '(?:^|/)(veh-[^/]*)', 1) END"

@@ -133,3 +133,11 @@ def test_jerk_unit_and_true_millisecond_display(spark):
         ("2023-11-14 22:13:20.000", "2023-11-14 22:13:20.000"),
         ("2023-11-14 22:13:20.000", "2023-11-14 22:13:20.250"),
     ]
+
+
+def test_white_space_rule_covers_unicode_spaces(spark):
+    from axlerate.functions.paths import strip_white_space
+
+    # Made-up labels with a no-break space, an em space and a tab around the text.
+    df = spark.createDataFrame([("\u00a01",), ("0\u2003",), ("\t2 ",), ("3",)], "t string")
+    assert [r.s for r in df.select(strip_white_space("t").alias("s")).collect()] == ["1", "0", "2", "3"]
