@@ -141,3 +141,27 @@ def test_white_space_rule_covers_unicode_spaces(spark):
     # Made-up labels with a no-break space, an em space and a tab around the text.
     df = spark.createDataFrame([("\u00a01",), ("0\u2003",), ("\t2 ",), ("3",)], "t string")
     assert [r.s for r in df.select(strip_white_space("t").alias("s")).collect()] == ["1", "0", "2", "3"]
+
+
+def test_result_rules_flag_long_text_null_keys_and_duplicates(spark):
+    import datetime as dt
+
+    from axlerate.operators.quality import check_result_contract
+
+    t = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    long_type = "é" * 256  # 256 characters, 512 bytes: length counts characters
+    rows = [
+        (t, "turn", "0"), (t, "turn", "0"),  # the same key twice
+        (t, long_type, "0"),
+        (t, "turn", "x" * 51),
+        (t, "turn", None),
+        (t, "e" * 255, "y" * 50),  # exactly at both limits: fine
+    ]
+    df = spark.createDataFrame(rows, "date_timestamp timestamp, event_type string, label string")
+    got = sorted((r.event_type[:4], (r.label or "")[:4], r.problem, r["count"]) for r in check_result_contract(df).collect())
+    assert got == [
+        ("turn", "", "null_key", 1),
+        ("turn", "0", "duplicate_key", 2),
+        ("turn", "xxxx", "label_too_long", 1),
+        ("éééé", "0", "event_type_too_long", 1),
+    ]
