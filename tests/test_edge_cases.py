@@ -165,3 +165,19 @@ def test_result_rules_flag_long_text_null_keys_and_duplicates(spark):
         ("turn", "xxxx", "label_too_long", 1),
         ("éééé", "0", "event_type_too_long", 1),
     ]
+
+
+def test_label_report_orders_problems_null_then_space_then_length(spark):
+    from axlerate.operators.quality import label_text_report
+
+    long_note = "operator note: " + "n" * 40  # made-up free-text label over 50 characters
+    lines = raw(spark, [("a/x_1.csv", 1, None, 0.0, 0.0), ("b/x_1.csv", 2, None, 0.0, 0.0), ("a/x_1.csv", 3, " 1", 0.0, 0.0),
+                        ("a/x_1.csv", 4, " " + long_note, 0.0, 0.0), ("a/x_1.csv", 5, long_note, 0.0, 0.0),
+                        ("a/x_1.csv", 6, "0", 0.0, 0.0)])
+    got = sorted((r.label or "", r.trimmed or "", r.problem, r.rows, r.files) for r in label_text_report(lines).collect())
+    assert got == sorted([
+        ("", "", "null", 2, 2),
+        (" 1", "1", "whitespace", 1, 1),
+        (" " + long_note, long_note, "whitespace", 1, 1),
+        (long_note, long_note, "too_long", 1, 1),
+    ])
