@@ -181,3 +181,20 @@ def test_label_report_orders_problems_null_then_space_then_length(spark):
         (" " + long_note, long_note, "whitespace", 1, 1),
         (long_note, long_note, "too_long", 1, 1),
     ])
+
+
+def test_quarantine_reason_precedence_and_null_channel_count(spark):
+    from axlerate.operators.quality import quarantine_bad_samples
+
+    lines = spark.createDataFrame(
+        [
+            ("f_1.csv", 0, None, None, 1.0, 1.0, 1.0, 1.0, 1.0, "0"),
+            ("f_1.csv", 1, 5, None, None, 1.0, 1.0, 1.0, 1.0, None),
+            ("f_1.csv", 2, 6, None, None, 1.0, 1.0, 1.0, None, "0"),
+            ("f_1.csv", 3, 7, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, "0"),
+        ],
+        "source_file string, row_index long, timestamp long, accel_x double, accel_y double, accel_z double, "
+        "gyro_roll double, gyro_pitch double, gyro_yaw double, label string",
+    )
+    got = sorted((r.row_index, r.reason, r.null_channels) for r in quarantine_bad_samples(lines).collect())
+    assert got == [(0, "timestamp", 1), (1, "label", 2), (2, "channel", 3)]
