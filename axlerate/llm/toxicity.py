@@ -1,6 +1,6 @@
 """Toxic texts by a support vector machine on subsequences of characters.
 
-Two words are alike as far as they share subsequences of three characters, gaps allowed but
+Two words are alike as far as they share subsequences of three or four characters, gaps allowed but
 discounted, so an insult with other endings or with characters put in between stays close to
 itself. Training words from labelled sentences are described by their likeness to landmark words
 (Nystroem's approximation of the kernel). As the machine is linear in the landmarks, and each of
@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Places of a subsequence's second and third character after its first; weight lost for each gap.
-STEPS, DECAY = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)), 0.5
+#: Where a subsequence's other characters stand after its first; what a gap leaves of its weight.
+STEPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4), (1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4))
+DECAY = 0.5
 SLOTS = 1 << 18
 #: Characters that stand in for letters.
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
@@ -59,12 +60,15 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text = np.frombuffer("".join(f"^{w}$" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     of = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
     rows, slots, weights = [], [], []
-    for second, third in STEPS:
-        at = np.flatnonzero(of[third:] == of[: len(of) - third]) if len(of) > third else np.zeros(0, np.int64)
-        mixed = (text[at] * np.uint64(0x9E3779B97F4A7C15) + text[at + second]) * np.uint64(0xBF58476D1CE4E5B9) + text[at + third]
+    for steps in STEPS:
+        last = steps[-1]
+        at = np.flatnonzero(of[last:] == of[: len(of) - last]) if len(of) > last else np.zeros(0, np.int64)
+        mixed = text[at] + np.uint64(len(steps) << 32)
+        for step in steps:
+            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + text[at + step]
         rows.append(of[at])
         slots.append(((mixed * np.uint64(0x94D049BB133111EB)) >> np.uint64(46)).astype(np.int64))
-        weights.append(np.full(len(at), DECAY ** (third - 2)))
+        weights.append(np.full(len(at), DECAY ** (last - len(steps))))
     row, weight = np.concatenate(rows), np.concatenate(weights)
     norm = np.sqrt(np.bincount(row, weight**2, minlength=len(words)))
     return row, np.concatenate(slots), weight / norm[row]
@@ -127,7 +131,7 @@ def _logistic(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return -p, p * (1 - p)
 
 
-def train_words(toxic: list[tuple[str, float]], clean: list[tuple[str, float]], penalty: float = 0.1) -> Model:
+def train_words(toxic: list[tuple[str, float]], clean: list[tuple[str, float]], penalty: float = 0.01) -> Model:
     """The machine on words with their importance; the first words of either list are the landmarks."""
     words = [w for w, _ in toxic + clean]
     landmarks = [w for w, _ in toxic[: LANDMARKS // 2] + clean[: LANDMARKS // 2]]
@@ -161,9 +165,11 @@ def _words(texts: pa.Array) -> pa.Array:
 def train(labelled: DataFrame, sample: int = SAMPLE, most_words: int = 20_000) -> Model:
     """Learns from texts with toxic = 1 or 0.
 
-    ``labelled`` has text and toxic, and should hold some thousand rows of either: ``sample`` bounds
-    the rows of either label that are used. Spark counts in how many of either each word stands. Words mostly seen in toxic texts are the positive examples;
-    the commonest others, up to ``most_words``, and all that are in both are the negative ones. Rows with a NULL are skipped.
+    ``labelled`` has text and toxic, and should hold some thousand rows of either: ``sample``
+    bounds the rows of either label that are used. Spark counts in how many of either each word
+    stands. Words of toxic texts too often to be chance (a log-likelihood ratio of 10) are the
+    positive examples, the commonest of the others the negative ones, up to ``most_words`` of
+    each. Rows with a NULL are skipped.
     Without examples of both labels every text scores low.
     """
     rows = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
@@ -174,7 +180,9 @@ def train(labelled: DataFrame, sample: int = SAMPLE, most_words: int = 20_000) -
     counts = rows.select("toxic", F.explode(F.arrow_udf(_words, "array<string>")("text")).alias("word"))
     counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     odds = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * (n.get(0, 0) + 1) / (n.get(1, 0) + 1)
-    toxic = counts.where((F.col("toxic") >= 3) & (odds >= 5)).orderBy(F.desc("toxic"), "word").limit(most_words)
+    expected = (F.col("toxic") + F.col("clean")) * n.get(1, 0) / max(1, sum(n.values()))
+    surprise = F.col("toxic") * F.log(F.col("toxic") / expected) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (F.col("toxic") + F.col("clean") - expected))).otherwise(0)
+    toxic = counts.where((F.col("toxic") > 0) & (odds >= 5) & (surprise >= 10)).orderBy(F.desc("toxic"), "word").limit(most_words)
     clean = counts.where((F.col("clean") >= 1) & (odds < 3)).orderBy(F.desc("clean"), "word").limit(most_words)
     toxic, clean = ([(r.word, float(r[c])) for r in part.collect()] for part, c in ((toxic, "toxic"), (clean, "clean")))
     if not toxic or not clean:
