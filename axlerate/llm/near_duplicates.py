@@ -136,7 +136,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = stage_table(sets.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "set-classes")
     firsts = sets.join(classes.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"]).dropDuplicates(["doc_id", "digest"])
-    firsts = stage_table(firsts.select("doc_id", "registers"), "distinct-sets")
+    firsts = stage_table(firsts.select("doc_id", "n_shingles", "registers"), "distinct-sets")
     labels = _connect(firsts, texts, percent)
     # A doc_id that stands for several texts connects their classes.
     text_key = F.xxhash64("digest")
@@ -150,24 +150,51 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     return found.join(members, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _own_shingles(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """doc_id and own: how many of its shingles none of the other given documents has."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, values in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), doc_id)), pa.array(values.view(np.int64))], ["doc_id", "shingle"])
+
+    shingles = texts.join(ids, "doc_id", "left_semi").mapInArrow(rows, "doc_id long, shingle long")
+    per_shingle = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    return per_shingle.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
 def _connect(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """doc_id and component_id of the documents in ``firsts`` that are connected to another."""
+    """doc_id and component_id of the documents in ``firsts`` that are connected to another.
+
+    After the first round, a pair is only looked at if its sets could be similar given how many
+    of their shingles no other undecided document has. This proves most stragglers of a large group of
+    copies to be alone without comparing them with every member.
+    """
     spark = firsts.sparkSession
     bands = _bands(firsts)
     crowded = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stage_table(bands.join(crowded, "bucket"), "buckets")
     labels = spark.createDataFrame([], "doc_id long, component_id long")
+    sizes = firsts.select("doc_id", "n_shingles", F.col("n_shingles").alias("shared"))
     led, leaders = 0, 1
     while True:
         now = members.where(F.col("n") > led).join(labels, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        now = now.join(sizes, "doc_id").where(100 * F.col("shared") >= percent * F.col("n_shingles"))
         divided = now.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
         now = stage_table(now.join(divided.select("bucket"), "bucket"), "divided-buckets")
         if now.isEmpty():
             return labels
+        if led == 1:
+            own = _own_shingles(now.select("doc_id").distinct(), texts)
+            sizes = sizes.join(own, "doc_id", "left").select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shared"))
+            sizes = stage_table(sizes, "shared-counts")
+            now = now.drop("n_shingles", "shared").join(sizes, "doc_id")
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
         heads = now.withColumn("rank", rank).where(F.col("rank") <= leaders).where(F.col("rank") > led)
-        heads = heads.select("bucket", F.col("doc_id").alias("a"), F.col("component_id").alias("of_a"))
-        pairs = now.withColumnRenamed("doc_id", "b").join(heads, "bucket").where("b > a and of_a <> component_id").select("a", "b").distinct()
+        heads = heads.select("bucket", F.col("doc_id").alias("a"), F.col("component_id").alias("of_a"), F.col("n_shingles").alias("n_a"), F.col("shared").alias("shared_a"))
+        most = F.least("shared", "shared_a")
+        possible = (F.col("b") > F.col("a")) & (F.col("of_a") != F.col("component_id")) & (100 * most >= percent * (F.col("n_shingles") + F.col("n_a") - most))
+        pairs = now.withColumnRenamed("doc_id", "b").join(heads, "bucket").where(possible).select("a", "b").distinct()
         links = _similar_pairs(pairs, firsts, texts, percent)
         known = labels.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
         labels = connected_components(links.unionByName(known))
