@@ -136,16 +136,21 @@ def train_words(toxic: list[tuple[str, float]], clean: list[tuple[str, float]],
     words = [w for w, _ in toxic + clean]
     landmarks = [w for w, _ in toxic[: LANDMARKS // 2] + clean[: LANDMARKS // 2]]
     row, slot, weight = subsequences(landmarks)
-    table = np.zeros((SLOTS, len(landmarks)), np.float32)
-    np.add.at(table, (slot, row), weight)
+    held = np.unique(slot)  # other subsequences are in no landmark
+    table = np.zeros((len(held) + 1, len(landmarks)), np.float32)
+    np.add.at(table, (np.searchsorted(held, slot), row), weight)
 
     def likeness(words: list[str]) -> np.ndarray:
-        out = np.zeros((len(words), len(landmarks)))
-        for at in range(0, len(words), 2000):
-            row, slot, weight = subsequences(words[at : at + 2000])
+        out = np.zeros((len(words), len(landmarks)), np.float32)
+        for at in range(0, len(words), 250):
+            row, slot, weight = subsequences(words[at : at + 250])
+            place = np.searchsorted(held, slot)
+            shared = np.append(held, -1)[place] == slot
+            row, place, weight = row[shared], place[shared], weight[shared].astype(np.float32)
             order = np.argsort(row, kind="stable")
             starts = np.flatnonzero(np.diff(row[order], prepend=-1))
-            out[at + row[order][starts]] = np.add.reduceat(table[slot[order]] * weight[order][:, None], starts)
+            if len(starts):
+                out[at + row[order][starts]] = np.add.reduceat(table[place[order]] * weight[order][:, None], starts)
         return out
 
     values, vectors = np.linalg.eigh(likeness(landmarks))
@@ -155,7 +160,9 @@ def train_words(toxic: list[tuple[str, float]], clean: list[tuple[str, float]],
     y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     importance = np.concatenate([np.array([n for _, n in part]) / sum(n for _, n in part) * 1000 for part in (toxic, clean)])
     w = _newton(x, y, importance, penalty, _squared_hinge)
-    return Model((table @ (root @ w[:-1])).astype(np.float64), float(w[-1]))
+    weights = np.zeros(SLOTS)
+    weights[held] = table[:-1] @ (root @ w[:-1])
+    return Model(weights, float(w[-1]))
 
 
 def _words(texts: pa.Array) -> pa.Array:
