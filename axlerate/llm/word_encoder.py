@@ -36,10 +36,18 @@ class WordEncoder:
             self._held = 0
         words = self._words(text)
         for word in set(words).difference(self._known):
-            self._known[word] = ids = self._merge(word)
-            self._held += 220 + len(word) + len(ids)
+            self._learn(word)
         return b"".join(map(self._known.__getitem__, words))
 
+    def _learn(self, word: str) -> bytes:
+        if word[-1] in ".," and word[-2:-1].isalpha():  # tokens don't join letters and signs
+            ids = b"".join(self._known.get(part) or self._learn(part) for part in (word[:-1], word[-1]))
+        else:
+            ids = self._merge(word)
+        self._known[word] = ids
+        self._held += 220 + len(word) + len(ids)
+        return ids
+
     def _merge(self, word: str) -> bytes:
         if self._normalizer:
             word = self._normalizer.normalize_str(word)
