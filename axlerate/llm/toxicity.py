@@ -80,30 +80,35 @@ class Model:
 
     weights: np.ndarray
     bias: float
-    text_weights: np.ndarray = field(default_factory=lambda: np.array([0.0, 3.0, 0.0]))
+    text_weights: np.ndarray = field(default_factory=lambda: np.array([3.0, 0.0, 0.0]))
 
     def score_words(self, words: list[str]) -> np.ndarray:
         """Above 0 where a word is more like the insults than like other words."""
-        row, slot, weight = subsequences([letters_of(w) for w in words])
-        return np.bincount(row, self.weights[slot] * weight, minlength=len(words)) + self.bias
+        scores = [np.zeros(0)]
+        for at in range(0, len(words), 10_000):
+            part = [letters_of(w) for w in words[at : at + 10_000]]
+            row, slot, weight = subsequences(part)
+            scores.append(np.bincount(row, self.weights[slot] * weight, minlength=len(part)) + self.bias)
+        return np.concatenate(scores)
 
 
 class TextScorer:
     """Finds the worst words of texts, through a bounded cache of words."""
 
-    def __init__(self, model: Model, keep: int = 700_000):
+    def __init__(self, model: Model, keep: int = 500_000):
         self.model, self.keep = model, keep
         self.known: dict[str, float] = {}
 
     def worst(self, texts: list[str]) -> np.ndarray:
         """For each text its highest word score and the logarithm of 1 + the sum of those above 0."""
-        if len(self.known) > self.keep:
-            self.known.clear()
-        sets = [words_of(t) for t in texts]
-        new = list(set().union(*sets).difference(self.known))
-        self.known.update(zip(new, self.model.score_words(new).tolist()))
         out = np.zeros((len(texts), 2))
-        for k, words in enumerate(sets):
+        for k, text in enumerate(texts):
+            words = words_of(text)
+            if new := list(words.difference(self.known)):
+                if len(self.known) > self.keep:
+                    self.known.clear()
+                    new = list(words)
+                self.known.update(zip(new, self.model.score_words(new).tolist()))
             scores = list(map(self.known.__getitem__, words))
             out[k] = max(scores, default=-1.0), np.log1p(sum(s for s in scores if s > 0))
         return out
