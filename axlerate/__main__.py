@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("checkpoint")
         s.add_argument("--files-per-trigger", type=int, default=1)
         s.add_argument("--trigger", default="10 seconds")
-        s.add_argument("--listing", help="Parquet listing with file_path and header_line; drifted files are skipped")
+        s.add_argument("--skipped", help="folder for the report of landed files that aren't loaded")
         s.add_argument("--until-drained", action="store_true", help="process what has landed, then stop")
     return p
 
@@ -59,14 +59,19 @@ def main(argv: Sequence[str]) -> None:
     else:
         from axlerate.session import use_utc
         from axlerate.streaming import jobs
-        from axlerate.streaming.source import standard_files, stream_recordings
+        from axlerate.streaming.source import stream_recordings, stream_skipped_files
 
         use_utc(spark)
-        accepted = standard_files(spark.read.parquet(args.listing)) if args.listing else None
-        lines = stream_recordings(spark, args.landing, accepted, max_files_per_trigger=args.files_per_trigger)
+        lines = stream_recordings(spark, args.landing, max_files_per_trigger=args.files_per_trigger)
         start = jobs.classify_stream if args.command == "stream" else jobs.incremental_buckets
         query = start(lines, args.table, args.checkpoint, processing_time=args.trigger, available_now=args.until_drained)
+        if args.skipped:
+            skipped = stream_skipped_files(spark, args.landing)
+            jobs.lines_to_table(skipped, args.skipped, f"{args.checkpoint.rstrip('/')}-skipped", args.trigger, args.until_drained)
         query.awaitTermination()
+        if args.skipped and args.until_drained:
+            for other in spark.streams.active:
+                other.awaitTermination()
     spark.stop()
 
 

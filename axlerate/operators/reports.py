@@ -260,35 +260,16 @@ def jerk_percentiles_approx(
     )
 
 
-def approx_active_seconds(
-    samples: DataFrame, exact_below: int = 1000, rsd: float = 0.01, materialize: bool = False
-) -> DataFrame:
-    """Approximate distinct seconds with data per event type, with an exact sample count.
+def approx_active_seconds(samples: DataFrame) -> DataFrame:
+    """Distinct seconds with data per event type, and its sample count.
 
-    HyperLogLog++ (``approx_count_distinct``, relative error ``rsd``) keeps a fixed
-    sketch per task. Event types whose estimate is small (under twice
-    ``exact_below``) are recounted exactly over their own rows only, so small
-    counts are exact and large ones cost one sketch. The per-type estimates are
-    read twice; with ``materialize`` they are staged once (one row per type).
+    Seconds are bits of fixed-size bitmaps, built on the map side, so the count is exact and
+    what is shuffled follows the time covered, not the samples.
     """
     sec = epoch_second(F.col("timestamp"))
-    est = samples.groupBy("event_type").agg(
-        F.approx_count_distinct(sec, rsd).alias("_approx"), F.count(F.lit(1)).alias("samples")
-    )
-    if materialize:
-        from axlerate.sinks.files import stage_table
-
-        est = stage_table(est, "active_seconds_estimates")
-    small = est.where(F.col("_approx") < 2 * exact_below).select("event_type")
-    exact = (
-        samples.join(small, "event_type", "left_semi")
-        .select("event_type", sec.alias("_sec"))
-        .distinct()
-        .groupBy("event_type")
-        .agg(F.count(F.lit(1)).alias("_exact"))
+    bitmaps = samples.groupBy("event_type", F.bitmap_bucket_number(sec).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(sec)).alias("_bits"), F.count(F.lit(1)).alias("samples")
     )
-    return est.join(exact, "event_type", "left").select(
-        "event_type",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("long").alias("active_seconds"),
-        "samples",
+    return bitmaps.groupBy("event_type").agg(
+        F.sum(F.bitmap_count("_bits")).alias("active_seconds"), F.sum("samples").alias("samples")
     )

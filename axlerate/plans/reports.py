@@ -124,11 +124,8 @@ def jerk_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_active_seconds(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct seconds with data per event type."""
-    from axlerate.session import shared_dir
-
-    shared_dir(spark)
-    return R.approx_active_seconds(samples(spark, folder), materialize=True)
+    """Distinct seconds with data per event type."""
+    return R.approx_active_seconds(samples(spark, folder))
 
 
 def resample_seconds(spark: SparkSession, folder: str) -> DataFrame:

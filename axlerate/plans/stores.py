@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from axlerate.plans.common import classified, tagged_lines
-from axlerate.schema import CLASSIFIED_SCHEMA, UNIFIED_SCHEMA
+from axlerate.schema import CLASSIFIED_SCHEMA
 from axlerate.session import job_dir, use_utc
 from axlerate.sinks import csv_export, store
 
@@ -39,7 +39,7 @@ def export_unified_csv(spark: SparkSession, folder: str, path: str | None = None
     """Writes every line as one CSV dataset and returns the folder read back with its schema."""
     target = path or job_dir(spark, "unified_csv")
     csv_export.export_unified_csv(tagged_lines(spark, folder), target)
-    return spark.read.schema(UNIFIED_SCHEMA).options(**csv_export.CSV_READ_OPTIONS).csv(target)
+    return csv_export.read_unified_csv(spark, target, view=None)
 
 
 def read_unified_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,14 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 # Reading: an empty unquoted field is NULL and "" is empty text. Spark maps both to
-# its nullValue when that is '', so NULL is matched through a marker no recording
-# holds, which the parser substitutes for empty unquoted fields.
+# its nullValue when that is '', so NULL is matched through a marker, new for each
+# read, which the parser substitutes for empty unquoted fields.
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
     "multiLine": "true",
-    "nullValue": "\\N",
 }
 
 
@@ -49,7 +50,7 @@ def read_unified_csv(spark: SparkSession, path: str, view: str | None = "unified
     Empty fields are NULL; a field that does not parse as its type is NULL and the
     row is kept.
     """
-    df = spark.read.schema(UNIFIED_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
+    df = spark.read.schema(UNIFIED_SCHEMA).options(**CSV_READ_OPTIONS, nullValue=uuid.uuid4().hex).csv(path)
     if view:
         df.createOrReplaceTempView(view)
     return df

@@ -23,18 +23,15 @@ def test_jerk_percentiles_are_values_of_the_right_rank(spark):
             assert lo - 0.01 * len(values) <= q * len(values) <= hi + 0.01 * len(values)
 
 
-def test_active_seconds_exact_when_small_and_close_when_large(spark):
+def test_active_seconds_are_exact(spark):
     small = reports.approx_active_seconds(samples(spark, folder("sf0.01"))).toPandas()
     exact = samples(spark, folder("sf0.01")).toPandas()
     exact["sec"] = exact["timestamp"] // 1_000_000
     truth = exact.groupby("event_type")["sec"].nunique()
     for r in small.itertuples():
-        if truth[r.event_type] < 1000:
-            assert r.active_seconds == truth[r.event_type]
-        else:
-            assert abs(r.active_seconds - truth[r.event_type]) <= 0.05 * truth[r.event_type]
+        assert r.active_seconds == truth[r.event_type]
     big = spark.range(0, 50_000).selectExpr(
         "'cruise' AS event_type", "'0' AS label", "id * 1000000 + 1700000000000000 AS timestamp"
     )
     (row,) = reports.approx_active_seconds(big).collect()
-    assert abs(row.active_seconds - 50_000) <= 0.05 * 50_000 and row.samples == 50_000
+    assert row.active_seconds == 50_000 and row.samples == 50_000

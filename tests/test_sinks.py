@@ -8,8 +8,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from axlerate.schema import CLASSIFIED_SCHEMA
+from axlerate.operators.classify import classify_manoeuvres
+from axlerate.plans.batch import ingest_recordings, refresh_run
+from axlerate.schema import CHANNELS, CLASSIFIED_SCHEMA
 from axlerate.sinks import csv_export, store
+from axlerate.sources.csv_recordings import scan_recordings
+from axlerate.sources.samples import usable_samples
+from tests.landing import write_recording
 
 
 def _rows(spark, values):
@@ -117,3 +122,43 @@ def test_snapshot_upserts_after_a_reset_publish_directly(spark):
     store.upsert_snapshot(spark, root, _rows(spark, [(0, "a", "0", 2.0)]), writer="w")
     assert [r[1:] for r in _content(store.read_current(spark, root))] == [("a", "0", 2.0)]
     assert os.path.isdir(os.path.join(store.version_path(root, 5), "_mark=" + store._snapshot_mark("w")))
+
+
+def test_a_label_that_looks_like_a_null_marker_survives_the_export(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "turn", "\\N", 5), (2, "turn", None, 6), (3, "turn", "", 7)], "row_index long, event_type string, label string, timestamp long")
+    rows = rows.withColumns({c: F.lit(0.5) for c in CHANNELS})
+    csv_export.export_unified_csv(rows, f"{tmp_path}/export")
+    back = csv_export.read_unified_csv(spark, f"{tmp_path}/export", view=None)
+    assert {r.c0: r.label for r in back.collect()} == {1: "\\N", 2: None, 3: ""}
+
+
+def test_a_reset_table_has_a_key_without_nulls(spark, tmp_path):
+    table = store.reset(spark, f"{tmp_path}/table")
+    assert table.count() == 0
+    assert {f.name for f in table.schema if not f.nullable} == {"date_timestamp", "event_type", "label"}
+
+
+def test_only_lines_that_are_no_samples_are_rejected(spark, tmp_path):
+    header = ",timestamp,accel_x,accel_y,accel_z,gyro_roll,gyro_pitch,gyro_yaw,label"
+    (tmp_path / "turn_1.csv").write_text(f"{header}\n0,1000000,1,1,1,1,1,1,0\n1,1050000,,1,1,1,1,1,0\n2,,1,1,1,1,1,1,0\n3,1100000,1,1,1,1,1,1,\n")
+    loaded = ingest_recordings(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted(r.timestamp for r in loaded.collect()) == [1000000, 1050000]
+    assert sorted(r.row_index for r in spark.read.parquet(f"{tmp_path}/out/rejects").collect()) == [2, 3]
+
+
+def test_a_refresh_needs_loaded_files_no_more(spark, tmp_path):
+    landing, everything = tmp_path / "landing", tmp_path / "all"
+    files = [(f"turn_{k}.csv", [(j, 1_772_400_000_000_000 + (40 * k + j) * 500_000, j / 4, 0.5, 1.0, 0.0, 0.0, j / 8, "0") for j in range(40)]) for k in range(2)]
+    for name, rows in files:
+        write_recording(str(everything), name, rows, mtime=1_700_000_000)
+    first = write_recording(str(landing), *files[0], mtime=1_700_000_000)
+    places = (str(landing), f"{tmp_path}/table", f"{tmp_path}/log", dt.datetime(2030, 1, 1))
+    refresh_run(spark, *places)
+    os.remove(first)
+    write_recording(str(landing), *files[1], mtime=1_700_000_000)
+    result = refresh_run(spark, *places)
+    wanted = classify_manoeuvres(usable_samples(scan_recordings(spark, str(everything))))
+    assert sorted(map(tuple, result.collect()), key=repr) == sorted(map(tuple, wanted.collect()), key=repr)
+    published = sorted(os.listdir(places[1]))
+    refresh_run(spark, *places)
+    assert sorted(os.listdir(places[1])) == published
