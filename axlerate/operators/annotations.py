@@ -46,9 +46,9 @@ def annotate_buckets(bucket_keys: DataFrame, annotations: DataFrame) -> DataFram
 
     An annotation meets the buckets of its file's event type whose
     [start, start + 1 s) overlaps [start_us, end_us], i.e. the seconds
-    floor(start_us/1e6) .. floor(end_us/1e6). Each annotation is expanded to those
-    seconds, clipped to its event type's data span so a mistyped end cannot
-    expand without bound, and equi-joined with the buckets on (event type, second).
+    floor(start_us/1e6) .. floor(end_us/1e6). Each annotation is clipped to its event
+    type's data span, expanded to the hours with data that it meets and only then to
+    their seconds, and equi-joined with the buckets on (event type, second).
     """
     b = bucket_keys.select(
         "event_type", "label", "date_timestamp", F.unix_seconds(F.col("date_timestamp")).alias("_sec")
@@ -57,8 +57,15 @@ def annotate_buckets(bucket_keys: DataFrame, annotations: DataFrame) -> DataFram
     a = valid_annotations(annotations).join(span, "event_type")
     lo = F.greatest(epoch_second(F.col("start_us")), F.col("_lo"))
     hi = F.least(epoch_second(F.col("end_us")), F.col("_hi"))
-    seconds = a.where(lo <= hi).select(
-        "annotation_id", "event_type", "manoeuvre", F.explode(F.sequence(lo, hi)).alias("_sec")
+    hour = F.col("_hour") * 3600
+    hours = a.where(lo <= hi).select(
+        "annotation_id", "event_type", "manoeuvre", lo.alias("_from"), hi.alias("_to"),
+        F.explode(F.sequence(F.floor(lo / 3600), F.floor(hi / 3600))).alias("_hour"),
+    )
+    recorded = b.select("event_type", F.floor(F.col("_sec") / 3600).alias("_hour")).distinct()
+    seconds = hours.join(recorded, ["event_type", "_hour"]).select(
+        "annotation_id", "event_type", "manoeuvre",
+        F.explode(F.sequence(F.greatest("_from", hour), F.least("_to", hour + 3599))).alias("_sec"),
     )
     return seconds.join(b, ["event_type", "_sec"]).select(
         "annotation_id", "date_timestamp", "event_type", "label", "manoeuvre"

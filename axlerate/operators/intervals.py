@@ -1,72 +1,56 @@
 """Overlap joins of time intervals without comparing every pair in a group.
 
-Intervals [start, end] (inclusive, same unit) are exploded into the fixed-width
-grid cells they touch and equi-joined on (group key, cell). Two intervals overlap
-exactly when they share the point max(starts), and that point lies in one cell,
-so each overlapping pair is kept only in that cell: no duplicates and no
-all-pairs step per group. Candidate pairs are those active in the same cell, so
-a cell width near the typical interval length keeps them close to the true
-overlaps.
-
-Intervals longer than ``long_after`` (a broken clock, a mistyped end) would
-expand into very many fine cells, so pairs involving one are found on a coarse
-grid of that width instead: long intervals against all, and short against long.
-A short interval touches at most two coarse cells, every pair is produced by
-exactly one of the three joins, and the result stays exact.
+Grids of cells of growing width cover the time axis. An interval's own grid is the finest whose
+cells are at least as wide as it is long, so it touches two of its cells at most, however long
+it is. A pair is looked for on the coarser of its two grids. Two intervals overlap exactly when
+they share the point max(starts), which lies in one cell, so each pair is found once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: How much wider the cells of each grid are than those of the one before.
+GROWTH = 8
 
-def explode_cells(df: DataFrame, start: str, end: str, width: int) -> DataFrame:
-    """Adds ``_cell`` with one row per grid cell of ``width`` that [start, end] touches."""
-    lo = F.floor(F.col(start) / F.lit(width))
-    hi = F.floor(F.col(end) / F.lit(width))
-    return df.withColumn("_cell", F.explode(F.sequence(lo, hi)))
 
+def _cells(df: DataFrame, start: str, end: str, widths: list[int], first_grid: Column, last_grid: Column) -> DataFrame:
+    """Adds ``_grid`` and ``_cell``: the cells that [start, end] touches on the given grids."""
+    grids = df.withColumn("_grid", F.explode(F.when(first_grid <= last_grid, F.sequence(first_grid, last_grid))))
+    width = F.element_at(F.array(*map(_long, widths)), F.col("_grid") + 1)
+    floor = lambda c: F.floor(F.col(c) / width)
+    return grids.withColumn("_cell", F.explode(F.sequence(floor(start), floor(end))))
 
-def overlapping_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    start: str,
-    end: str,
-    width: int,
-    long_after: int | None = None,
-) -> DataFrame:
-    """Pairs (l, r) with equal ``keys`` whose [start, end] intervals share a point.
 
-    Columns of ``left`` come back prefixed ``l_``, those of ``right`` ``r_``.
-    Intervals longer than ``long_after`` (default 1000 cells) pair on a coarse grid.
-    """
-    coarse = long_after or width * 1000
-    is_long = (F.col(end) - F.col(start)) > F.lit(coarse)
-    short_l, long_l = left.where(~is_long), left.where(is_long)
-    short_r, long_r = right.where(~is_long), right.where(is_long)
-    return (
-        _grid_pairs(short_l, short_r, keys, start, end, width)
-        .unionByName(_grid_pairs(long_l, right, keys, start, end, coarse))
-        .unionByName(_grid_pairs(short_l, long_r, keys, start, end, coarse))
-    )
+def _long(n: int) -> Column:
+    return F.lit(n).cast("long")
 
 
-def _grid_pairs(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], start: str, end: str, width: int
-) -> DataFrame:
-    """The grid-cell overlap join for one cell width."""
-    lcols = {c: f"l_{c}" for c in left.columns}
-    rcols = {c: f"r_{c}" for c in right.columns}
-    lx = explode_cells(left, start, end, width).withColumnsRenamed(lcols)
-    rx = explode_cells(right, start, end, width).withColumnsRenamed(rcols)
-    cond = [lx["_cell"] == rx["_cell"]] + [lx[lcols[k]] == rx[rcols[k]] for k in keys]
-    j = lx.join(rx, cond)
-    first = F.greatest(F.col(f"l_{start}"), F.col(f"r_{start}"))
-    last = F.least(F.col(f"l_{end}"), F.col(f"r_{end}"))
-    return j.where((first <= last) & (F.floor(first / F.lit(width)) == lx["_cell"])).select(
-        *[F.col(c) for c in lcols.values()], *[F.col(c) for c in rcols.values()]
-    )
+def overlapping_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], start: str, end: str, width: int) -> DataFrame:
+    """Pairs (l, r) with equal ``keys`` whose [start, end] intervals share a point.
+
+    Columns of ``left`` come back prefixed ``l_``, those of ``right`` ``r_``. ``width``, that of the
+    finest cells, should be near the typical length. Intervals that end before they start pair with nothing.
+    """
+    widths = [width]
+    while widths[-1] < 1 << 59:
+        widths.append(widths[-1] * GROWTH)
+    own = F.size(F.filter(F.array(*map(_long, widths)), lambda w: w < F.col(end) - F.col(start)))
+    own = F.least(own, F.lit(len(widths) - 1))
+    last = F.lit(len(widths) - 1)
+
+    def pairs(l_grids: tuple[Column, Column], r_grids: tuple[Column, Column]) -> DataFrame:
+        l, r = (
+            _cells(df.where(F.col(start) <= F.col(end)), start, end, widths, *grids).select([F.col(c).alias(f"{side}_{c}") for c in (*df.columns, "_grid", "_cell")])
+            for df, side, grids in ((left, "l", l_grids), (right, "r", r_grids))
+        )
+        same = [F.col(f"l_{c}") == F.col(f"r_{c}") for c in (*keys, "_grid", "_cell")]
+        latest = F.greatest(f"l_{start}", f"r_{start}")
+        cell = F.floor(latest / F.element_at(F.array(*map(_long, widths)), F.col("l__grid") + 1))
+        found = l.join(r, same).where((latest <= F.least(f"l_{end}", f"r_{end}")) & (cell == F.col("l__cell")))
+        return found.select(*(f"l_{c}" for c in left.columns), *(f"r_{c}" for c in right.columns))
+
+    return pairs((own, own), (own, last)).unionByName(pairs((own + 1, last), (own, own)))

@@ -111,7 +111,7 @@ def test_interval_pairs_with_a_very_long_interval(spark):
     df = spark.createDataFrame(rows, "k string, id long, s long, e long")
     got = sorted(
         (r.l_id, r.r_id)
-        for r in overlapping_pairs(df, df, ["k"], "s", "e", width=10, long_after=1000).collect()
+        for r in overlapping_pairs(df, df, ["k"], "s", "e", width=10).collect()
         if r.l_id < r.r_id
     )
     brute = sorted(
@@ -198,3 +198,23 @@ def test_quarantine_reason_precedence_and_null_channel_count(spark):
     )
     got = sorted((r.row_index, r.reason, r.null_channels) for r in quarantine_bad_samples(lines).collect())
     assert got == [(0, "timestamp", 1), (1, "label", 2), (2, "channel", 3)]
+
+
+def test_an_end_in_nanoseconds_pairs_like_any_other(spark):
+    from axlerate.operators.intervals import overlapping_pairs
+
+    now = 1_772_400_000_000_000
+    rows = [("a", now, now + 5), ("b", now + 3, now * 1000), ("c", now + 10**9, now + 10**9 + 70), ("d", now - 50, now - 1), ("e", now + 9, now + 8)]
+    df = spark.createDataFrame(rows, "id string, s long, e long").selectExpr("*", "1 AS k")
+    pairs = {(r.l_id, r.r_id) for r in overlapping_pairs(df, df, ["k"], "s", "e", width=10).collect()}
+    assert pairs == {(x, x) for x in "abcd"} | {("a", "b"), ("b", "a"), ("b", "c"), ("c", "b")}
+
+
+def test_an_annotation_of_ten_years_meets_only_recorded_seconds(spark):
+    from axlerate.operators.annotations import annotate_buckets
+
+    at = 1_772_400_000
+    buckets = spark.sql(f"SELECT timestamp_seconds({at} + id * 157680000) AS date_timestamp, 'turn' AS event_type, '0' AS label FROM range(3)")
+    ddl = "annotation_id long, file_path string, start_us long, end_us long, manoeuvre string"
+    annotation = spark.createDataFrame([(1, "x/turn_1.csv", at * 10**6, (at + 315_360_000) * 10**6, "steady")], ddl)
+    assert annotate_buckets(buckets, annotation).count() == 3
