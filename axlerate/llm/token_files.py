@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from axlerate.llm.word_encoder import word_encoder
 from axlerate.sinks.files import stage_table
 
+#: Stands in the files for a missing doc_id.
+NO_ID = -(1 << 63)
 INDEX = "part long, name string, n_docs long, n_tokens long"
 
 
@@ -36,7 +38,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     ``width`` is the bytes of an id, 2 or 4; an id that needs more raises an error. A NULL or
     empty text is its end id alone. Repeated doc_ids follow each other, ordered by text; rows
-    without a doc_id are refused, as the files can't tell them. ``folder`` is shared by all
+    without a doc_id come first, under the number NO_ID, and are read back without one. ``folder`` is shared by all
     machines. A task that runs again writes files under a new name, and only the files of
     attempts that succeeded are in the index.
     """
@@ -55,8 +57,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             system.open_output_stream(f"{path}/{name}.docs") as ids,
         ):
             for batch in batches:
-                if batch.column(0).null_count:
-                    raise ValueError("a document without a doc_id can't be written")
                 lengths = np.zeros(batch.num_rows + 1, np.int64)
                 for k, text in enumerate(batch.column(1)):
                     wide = np.frombuffer(encode(text.as_py() or "") + end, "<u4")
@@ -66,7 +66,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                     lengths[k + 1] = len(wide)
                 starts = n_tokens + lengths.cumsum()
                 offsets.write(starts[:-1].astype("<i8").tobytes())
-                ids.write(batch.column(0).to_numpy().astype("<i8").tobytes())
+                ids.write(batch.column(0).fill_null(NO_ID).to_numpy().astype("<i8").tobytes())
                 n_docs, n_tokens = n_docs + batch.num_rows, int(starts[-1])
         if n_docs:
             yield pa.RecordBatch.from_pylist([{"part": task.partitionId(), "name": name, "n_docs": n_docs, "n_tokens": n_tokens}])
@@ -100,7 +100,7 @@ def read_token_files(spark: SparkSession, folder: str, index: DataFrame, width:
                         cuts = (starts[first : last + 1] - starts[first]) * 4
                         yield pa.RecordBatch.from_arrays(
                             [
-                                pa.array(doc_ids[first:last]),
+                                pa.array(doc_ids[first:last], mask=doc_ids[first:last] == NO_ID),
                                 pa.array(starts[first:last] + bases[k]),
                                 pa.array(np.diff(starts[first : last + 1])),
                                 pa.array([tokens[a:b] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),

@@ -104,6 +104,13 @@ def test_token_files_round_trip(spark, odd_docs, tokenizers_dir):
         start += row.n_tokens
 
 
+def test_documents_without_an_id_come_first(spark, tokenizers_dir):
+    path, folder = os.path.join(tokenizers_dir, "byte_bpe_50k.json"), job_dir(spark, "token-files")
+    docs = spark.createDataFrame([(-5, "a"), (None, "b c")], "doc_id long, text string")
+    rows = read_token_files(spark, folder, write_token_files(docs, folder, path)).collect()
+    assert sorted((r.start, r.doc_id) for r in rows) == [(0, None), (3, -5)]
+
+
 def test_no_documents_make_no_token_files(spark, tokenizers_dir):
     path, folder = os.path.join(tokenizers_dir, "byte_bpe_50k.json"), job_dir(spark, "token-files")
     empty = spark.createDataFrame([], "doc_id long, text string")
