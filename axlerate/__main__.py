@@ -5,8 +5,8 @@ Commands:
 * ``report LANDING`` - batch report over a landing folder of CSV recordings, printed untruncated.
 * ``ingest LANDING OUT`` - typed sample table and rejects as Parquet under OUT.
 * ``classify FOLDER OUT`` - classified per-second table of a folder of tables, partitioned by day.
-* ``stream LANDING TABLE CHECKPOINT`` - keep the classified table current from a watched folder.
-* ``stream-buckets LANDING TABLE CHECKPOINT`` - incremental mode: keep only bucket means current.
+* ``stream LANDING TABLE CHECKPOINT`` - keep the per-second table current from a watched folder.
+* ``classify-stream TABLE OUT`` - the classification of that table as of now, partitioned by day.
 """
 
 from __future__ import annotations
@@ -29,15 +29,17 @@ def _parser() -> argparse.ArgumentParser:
     c = sub.add_parser("classify")
     c.add_argument("folder")
     c.add_argument("out")
-    for name in ("stream", "stream-buckets"):
-        s = sub.add_parser(name)
-        s.add_argument("landing")
-        s.add_argument("table")
-        s.add_argument("checkpoint")
-        s.add_argument("--files-per-trigger", type=int, default=1)
-        s.add_argument("--trigger", default="10 seconds")
-        s.add_argument("--skipped", help="folder for the report of landed files that aren't loaded")
-        s.add_argument("--until-drained", action="store_true", help="process what has landed, then stop")
+    s = sub.add_parser("stream")
+    s.add_argument("landing")
+    s.add_argument("table")
+    s.add_argument("checkpoint")
+    s.add_argument("--files-per-trigger", type=int, default=1)
+    s.add_argument("--trigger", default="10 seconds")
+    s.add_argument("--skipped", help="folder for the report of landed files that aren't loaded")
+    s.add_argument("--until-drained", action="store_true", help="process what has landed, then stop")
+    t = sub.add_parser("classify-stream")
+    t.add_argument("table")
+    t.add_argument("out")
     return p
 
 
@@ -56,6 +58,13 @@ def main(argv: Sequence[str]) -> None:
         from axlerate.plans.stores import write_classified_by_day
 
         write_classified_by_day(spark, args.folder, args.out)
+    elif args.command == "classify-stream":
+        from axlerate.session import use_utc
+        from axlerate.sinks.store import write_by_day
+        from axlerate.streaming.jobs import read_classified
+
+        use_utc(spark)
+        write_by_day(read_classified(spark, args.table), args.out)
     else:
         from axlerate.session import use_utc
         from axlerate.streaming import jobs
@@ -63,8 +72,7 @@ def main(argv: Sequence[str]) -> None:
 
         use_utc(spark)
         lines = stream_recordings(spark, args.landing, max_files_per_trigger=args.files_per_trigger)
-        start = jobs.classify_stream if args.command == "stream" else jobs.incremental_buckets
-        query = start(lines, args.table, args.checkpoint, processing_time=args.trigger, available_now=args.until_drained)
+        query = jobs.classify_stream(lines, args.table, args.checkpoint, processing_time=args.trigger, available_now=args.until_drained)
         if args.skipped:
             skipped = stream_skipped_files(spark, args.landing)
             jobs.lines_to_table(skipped, args.skipped, f"{args.checkpoint.rstrip('/')}-skipped", args.trigger, args.until_drained)

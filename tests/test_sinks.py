@@ -105,25 +105,6 @@ def test_partition_upsert_rewrites_only_touched_days(spark):
     assert [r[3] for r in _content(store.read_partitioned(spark, path))] == [1.0, 9.0, 3.0]
 
 
-def test_snapshot_upserts_keep_rows_from_elsewhere(spark):
-    root = tempfile.mkdtemp(prefix="store-")
-    store.publish(_rows(spark, [(50, "seed", "0", 1.0)]), root)
-    store.upsert_snapshot(spark, root, _rows(spark, [(0, "a", "0", 1.0)]), writer="w")
-    store.upsert_snapshot(spark, root, _rows(spark, [(0, "a", "0", 2.0), (1, "a", "0", 3.0)]), writer="w")
-    assert [r[1:] for r in _content(store.read_current(spark, root))] == [("a", "0", 2.0), ("a", "0", 3.0), ("seed", "0", 1.0)]
-
-
-def test_snapshot_upserts_after_a_reset_publish_directly(spark):
-    root = tempfile.mkdtemp(prefix="store-")
-    store.publish(_rows(spark, [(50, "seed", "0", 1.0)]), root)
-    store.reset(spark, root)
-    store.upsert_snapshot(spark, root, _rows(spark, [(0, "a", "0", 1.0)]), writer="w")
-    store.upsert_snapshot(spark, root, _rows(spark, [(0, "a", "0", 2.0)]), writer="w")
-    store.upsert_snapshot(spark, root, _rows(spark, [(0, "a", "0", 2.0)]), writer="w")
-    assert [r[1:] for r in _content(store.read_current(spark, root))] == [("a", "0", 2.0)]
-    assert os.path.isdir(os.path.join(store.version_path(root, 5), "_mark=" + store._snapshot_mark("w")))
-
-
 def test_a_label_that_looks_like_a_null_marker_survives_the_export(spark, tmp_path):
     rows = spark.createDataFrame([(1, "turn", "\\N", 5), (2, "turn", None, 6), (3, "turn", "", 7)], "row_index long, event_type string, label string, timestamp long")
     rows = rows.withColumns({c: F.lit(0.5) for c in CHANNELS})
