@@ -12,42 +12,69 @@ from tokenizers import Tokenizer
 WHITE = "".join(map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 
 
-class WordEncoder:
-    """Encodes texts exactly as the tokenizer does, looking repeated words up instead of merging them again.
+#: Latin letters, perhaps after a space, and what follows their first sign: no token joins the two.
+#: The dotted capital I is left out, since its lower case has a combining mark.
+_LETTERS = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-/:-@[-`{-~].*)?", re.DOTALL).fullmatch
+#: The characters by which byte-level tokenizers write bytes: visible ones stand for themselves, the others follow U+00FF.
+_SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTES = {b: 0x100 + n for n, b in enumerate(b for b in range(0x100) if b not in _SHOWN)}
+_SPACE = chr(_BYTES[0x20])
+
+
+class WordEncoder(dict):
+    """Encodes texts exactly as a byte-level BPE tokenizer does, looking repeated words up instead of merging them again.
 
     A word is a run of other characters with the white space before it. No token of a
     tokenizer that splits texts at white space crosses from one such word into the next,
     so the words' ids, joined, are the text's ids. With ``spaces=False``, for tokenizers
     that drop white space, words come without it. Strings of special tokens in a text are
-    ordinary text. The cache is emptied whenever it has grown to ``keep_bytes``.
+    ordinary text. The encoder maps known words to their ids. Once they fill half of ``keep_bytes``
+    they become the older half, from which words are taken back when they are used again.
     """
 
     def __init__(self, path: str, spaces: bool = True, keep_bytes: int = 120_000_000):
+        super().__init__()
         tokenizer = Tokenizer.from_file(path)
         self._normalizer, self._splitter, self._model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
-        self._words = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+" if spaces else f"[^{WHITE}]+").findall
-        self._known: dict[str, bytes] = {}
-        self._held, self._keep = 0, keep_bytes
+        self._runs = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+" if spaces else f"[^{WHITE}]+").findall
+        self._spaces, self._older = spaces, {}
+        self._held, self._keep = 0, keep_bytes // 2
 
     def encode(self, text: str) -> bytes:
         """The text's ids, four little-endian bytes each."""
         if self._held > self._keep:
-            self._known.clear()
+            self._older = dict(self)
+            self.clear()
             self._held = 0
-        words = self._words(text)
-        for word in set(words).difference(self._known):
-            self._learn(word)
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _learn(self, word: str) -> bytes:
-        if word[-1] in ".," and word[-2:-1].isalpha():  # tokens don't join letters and signs
-            ids = b"".join(self._known.get(part) or self._learn(part) for part in (word[:-1], word[-1]))
-        else:
-            ids = self._merge(word)
-        self._known[word] = ids
+        return b"".join(map(self.__getitem__, self._words(text)))
+
+    def _words(self, text: str) -> list[str]:
+        # str.split also splits at four control characters that are not white space in Unicode.
+        if self._spaces or any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return self._runs(text)
+        return text.split()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            found = _LETTERS(word)
+            if not found:
+                ids = self._merge(word)
+            elif found[2]:
+                ids = self[found[1]] + self[found[2]]
+            else:
+                ids = self._merge_letters(word)
+        self[word] = ids
         self._held += 220 + len(word) + len(ids)
         return ids
 
+    def _merge_letters(self, word: str) -> bytes:
+        """The ids of letters alone, which the tokenizer doesn't split."""
+        if self._normalizer:
+            word = self._normalizer.normalize_str(word)
+        shown = word.replace(" ", _SPACE) if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
+        return array("I", [t.id for t in self._model.tokenize(shown)]).tobytes()
+
     def _merge(self, word: str) -> bytes:
         if self._normalizer:
             word = self._normalizer.normalize_str(word)
