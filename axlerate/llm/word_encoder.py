@@ -15,10 +15,6 @@ WHITE = "".join(map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0
 #: Latin letters, perhaps after a space, and what follows their first sign: no token joins the two.
 #: The dotted capital I is left out, since its lower case has a combining mark.
 _LETTERS = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-/:-@[-`{-~].*)?", re.DOTALL).fullmatch
-#: The characters by which byte-level tokenizers write bytes: visible ones stand for themselves, the others follow U+00FF.
-_SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTES = {b: 0x100 + n for n, b in enumerate(b for b in range(0x100) if b not in _SHOWN)}
-_SPACE = chr(_BYTES[0x20])
 
 
 class WordEncoder(dict):
@@ -37,6 +33,8 @@ class WordEncoder(dict):
         tokenizer = Tokenizer.from_file(path)
         self._normalizer, self._splitter, self._model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self._runs = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+" if spaces else f"[^{WHITE}]+").findall
+        # A letter looks the same to the model whatever letters are around it.
+        self._shown = {ord(c): self._show(c) for c in " " + "".join(filter(_LETTERS, map(chr, range(0x250))))}
         self._spaces, self._older = spaces, {}
         self._held, self._keep = 0, keep_bytes // 2
 
@@ -68,17 +66,22 @@ class WordEncoder(dict):
         self._held += 220 + len(word) + len(ids)
         return ids
 
+    def _split(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+        return self._splitter.pre_tokenize_str(self._normalizer.normalize_str(text) if self._normalizer else text)
+
+    def _show(self, letter: str) -> str:
+        return "".join(part for part, _ in self._split(letter))
+
     def _merge_letters(self, word: str) -> bytes:
         """The ids of letters alone, which the tokenizer doesn't split."""
-        if self._normalizer:
-            word = self._normalizer.normalize_str(word)
-        shown = word.replace(" ", _SPACE) if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
+        letters = word.lstrip(" ")  # str.translate is fastest where ASCII stays ASCII
+        shown = letters.translate(self._shown)
+        if len(letters) < len(word):
+            shown = self._shown[0x20] + shown
         return array("I", [t.id for t in self._model.tokenize(shown)]).tobytes()
 
     def _merge(self, word: str) -> bytes:
-        if self._normalizer:
-            word = self._normalizer.normalize_str(word)
-        return array("I", [t.id for part, _ in self._splitter.pre_tokenize_str(word) for t in self._model.tokenize(part)]).tobytes()
+        return array("I", [t.id for part, _ in self._split(word) for t in self._model.tokenize(part)]).tobytes()
 
 
 @functools.cache

@@ -22,7 +22,7 @@ def ids(data: bytes) -> list[int]:
 
 def random_texts(n: int) -> list[str]:
     rng = random.Random(5)
-    return ["".join(rng.choices("ab Zé.,'!3 \n\t s", k=rng.randrange(60))) for _ in range(n)]
+    return ["".join(rng.choices("ab Zé.,'!3 \n\t s\x1cİĲſ\u0301_-Σ", k=rng.randrange(60))) for _ in range(n)]
 
 
 @pytest.mark.parametrize(("name", "spaces"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
