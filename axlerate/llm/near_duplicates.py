@@ -166,6 +166,9 @@ def _own_shingles(ids: DataFrame, texts: DataFrame) -> DataFrame:
 def _connect(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """doc_id and component_id of the documents in ``firsts`` that are connected to another.
 
+    Members lead in the order of their ids. Their ranks are those among all members of the bucket, so
+    that each leads once although later rounds leave some out.
+
     After the first round, a pair is only looked at if its sets could be similar given how many
     of their shingles no other undecided document has. This proves most stragglers of a large group of
     copies to be alone without comparing them with every member.
@@ -173,7 +176,8 @@ def _connect(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     spark = firsts.sparkSession
     bands = _bands(firsts)
     crowded = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = stage_table(bands.join(crowded, "bucket"), "buckets")
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
+    members = stage_table(bands.join(crowded, "bucket").withColumn("rank", rank), "buckets")
     labels = spark.createDataFrame([], "doc_id long, component_id long")
     sizes = firsts.select("doc_id", "n_shingles", F.col("n_shingles").alias("shared"))
     led, leaders = 0, 1
@@ -189,8 +193,7 @@ def _connect(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             sizes = sizes.join(own, "doc_id", "left").select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shared"))
             sizes = stage_table(sizes, "shared-counts")
             now = now.drop("n_shingles", "shared").join(sizes, "doc_id")
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
-        heads = now.withColumn("rank", rank).where(F.col("rank") <= leaders).where(F.col("rank") > led)
+        heads = now.where(F.col("rank") <= leaders).where(F.col("rank") > led)
         heads = heads.select("bucket", F.col("doc_id").alias("a"), F.col("component_id").alias("of_a"), F.col("n_shingles").alias("n_a"), F.col("shared").alias("shared_a"))
         most = F.least("shared", "shared_a")
         possible = (F.col("b") > F.col("a")) & (F.col("of_a") != F.col("component_id")) & (100 * most >= percent * (F.col("n_shingles") + F.col("n_a") - most))

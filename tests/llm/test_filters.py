@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from axlerate.llm import decontamination, license_scan, line_quality
+from axlerate.llm import near_duplicates as near
 from axlerate.llm.near_duplicates import near_duplicates
 
 
@@ -50,6 +51,14 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == components({r.doc_id: r.text for r in docs.collect()})
 
 
+def test_copies_behind_stragglers_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near, "_bands", lambda sketches: sketches.select(F.lit(0).cast("long").alias("bucket"), "doc_id"))
+    made = variants(5, groups=8, each=1, edits=0) + variants(6, groups=1, each=8, edits=1)
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == components(dict(enumerate(made)))
+    assert len({r.component_id for r in rows}) == 9
+
+
 def test_near_duplicates_of_nothing_and_without_ids(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     row = near_duplicates(spark.createDataFrame([(None, "some text")], "doc_id long, text string")).first()
