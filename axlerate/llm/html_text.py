@@ -47,6 +47,28 @@ STOP_WORDS = set(
 )
 
 MIN_LENGTH, MIN_STOP_WORDS, MAX_LINKS = 70, 0.08, 0.5
+#: An element with more than this share of the page's text is the page, whatever its name says.
+MOST = 0.75
+#: Elements that a visitor fills in; hidden ones hold what the server keeps.
+FIELDS = {"input", "select", "textarea"}
+HIDDEN_FIELD = re.compile(r"""\btype\s*=\s*["']?hidden""", re.IGNORECASE)
+
+
+@dataclass(slots=True)
+class Mark:
+    """An element whose name or attributes say that it isn't the article's, and what it holds."""
+
+    kind: str  # "sure", "form" or "hint"
+    chars: int = 0
+    paragraphs: int = 0
+    fields: int = 0
+    has_main: bool = False
+
+    def stands(self, total: int) -> bool:
+        """Whether the element's text is outside the article, on a page with ``total`` characters of text."""
+        if self.kind == "sure":
+            return True
+        return not self.has_main and self.chars <= MOST * total and (self.kind == "hint" or self.paragraphs <= self.fields)
 
 
 @dataclass(slots=True)
@@ -62,12 +84,18 @@ def read_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked, in_link, mains = 0, False, 0
-    open_elements: list[tuple[str, bool, int]] = [("", False, 0)]  # name, whether around, article
+    marked: list[tuple[Mark, ...]] = []  # for each block
+    open_elements: list[tuple[str, tuple[Mark, ...], int]] = [("", (), 0)]  # name, marks, article
 
     def finish() -> None:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
-            blocks.append(Block(text, linked, *open_elements[-1][1:]))
+            _, marks, main = open_elements[-1]
+            blocks.append(Block(text, linked, False, main))
+            marked.append(marks)
+            for mark in marks:
+                mark.chars += len(text)
+                mark.paragraphs += len(text) >= MIN_LENGTH and linked <= MAX_LINKS * len(text)
         parts.clear()
         linked = 0
 
@@ -92,6 +120,9 @@ def read_blocks(page: str) -> list[Block]:
             in_link = not tag["end"]
         elif name == "br":
             parts.append(" ")
+        if name in FIELDS and not tag["end"] and not HIDDEN_FIELD.search(tag["attributes"]):
+            for mark in open_elements[-1][1]:
+                mark.fields += 1
         if name in INLINE:
             continue
         finish()
@@ -104,17 +135,28 @@ def read_blocks(page: str) -> list[Block]:
         elif name not in VOID:
             if open_elements[-1][0] == "p":
                 open_elements.pop()
-            _, around, main = open_elements[-1]
+            _, marks, main = open_elements[-1]
             attributes = tag["attributes"]
             hints = {w for m in HINTED.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())} if attributes else set()
-            around = around or name in AROUND or bool(hints & HINTS) or bool(attributes and HIDDEN.search(attributes))
-            around = around or (not main and (name == "header" or "header" in hints))
-            if name in MAIN and not main and not around:
+            if name in AROUND - {"form"} or (name == "header" and not main) or (attributes and HIDDEN.search(attributes)):
+                marks += (Mark("sure"),)
+            elif name == "form":
+                marks += (Mark("form"),)
+            # An article's own names often list its topics; one inside another is a comment or a teaser.
+            if not (name in MAIN and all(e[0] != "article" for e in open_elements)) and (hints & HINTS or (not main and "header" in hints)):
+                marks += (Mark("hint"),)
+            if name == "main":
+                for mark in marks:
+                    mark.has_main = True
+            if name in MAIN and not main:
                 mains += 1
                 main = mains
             if name != "body" and name != "html":
-                open_elements.append((name, around, main))
+                open_elements.append((name, marks, main))
     finish()
+    total = sum(len(b.text) for b in blocks)
+    for block, marks in zip(blocks, marked):
+        block.around = any(mark.stands(total) for mark in marks)
     return blocks
 
 

@@ -28,6 +28,19 @@ def test_pages_without_an_article_element():
     assert main_text("<p unclosed") == main_text(None) == main_text("") == ""
 
 
+def test_names_around_the_whole_article_do_not_drop_it():
+    menu, field = "<nav><a href=a>One</a></nav>", "<input type=hidden name=state><input name=q>"
+    for page in (
+        f"<form action=/>{menu}{field}<h1>Title</h1><p>{LONG}<p>{LONG}</form>",
+        f"<div class='layout has-sidebar'>{menu}<h1>Title</h1><p>{LONG}<p>{LONG}</div>",
+        f"<div class='layout has-sidebar'>{menu}<article><h1>Title</h1><p>{LONG}<p>{LONG}</article></div>",
+        f"{menu}<main><article class='post tag-social'><h1>Title</h1><p>{LONG}<p>{LONG}</article></main>",
+        f"<article class='post tag-social'><h1>Title</h1><p>{LONG}<p>{LONG}</article><div id=comments><article>{LONG * 4}</article></div>",
+    ):
+        assert main_text(page) == f"Title {LONG} {LONG}"
+    assert main_text(f"<p>{LONG}<form><p>{LONG}<input name=mail></form>") == LONG
+
+
 def test_extraction_keeps_every_row(spark):
     rows = spark.createDataFrame([(None,), ("",), ("<p>a</p>",)], "html string").select(extract_text(F.col("html")).alias("t")).collect()
     assert sorted(r.t for r in rows) == ["", "", "a"]
