@@ -1,7 +1,7 @@
 """Main text of web pages by two passes of rules over their blocks.
 
-The first pass decides blocks by where they stand, how much of them is links, how long they
-are and how many stop words they hold. Blocks that it can't decide, mostly short ones, take
+The first pass decides blocks by where they stand, how much of them is links and how long they
+are, which holds for any language, and for code and tables. Short blocks that it can't decide take
 the label of the nearest decided blocks around them.
 """
 
@@ -38,15 +38,7 @@ HINTS = set(
     "pager pagination popup promo promoted recommended related replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription teaser toolbar widget".split()
 )
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = set(
-    "a an and are as at be by for from he in is it not of on or that the this to was were which with you "
-    "auf das dem den der des die ein eine für im ist mit nicht sich und von zu "
-    "au avec ce dans de du elle en est et il la le les ne par pas pour que qui sur un une "
-    "al como con del el es las lo los más no para por se su una y".split()
-)
-
-MIN_LENGTH, MIN_STOP_WORDS, MAX_LINKS = 70, 0.08, 0.5
+MIN_LENGTH, MAX_LINKS = 70, 0.5
 #: An element with more than this share of the page's text is the page, whatever its name says.
 MOST = 0.75
 #: Elements that a visitor fills in; hidden ones hold what the server keeps.
@@ -164,10 +156,7 @@ def _decide(block: Block, has_main: bool) -> bool | None:
     """First pass: whether the block is main text, or None if that isn't clear."""
     if block.around or has_main and not block.main or block.linked > MAX_LINKS * len(block.text):
         return False
-    if len(block.text) < MIN_LENGTH:
-        return None
-    words = block.text.lower().split()
-    return True if sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= MIN_STOP_WORDS * len(words) else None
+    return True if len(block.text) >= MIN_LENGTH else None
 
 
 def main_text(page: str | None) -> str:

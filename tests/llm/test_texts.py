@@ -41,6 +41,14 @@ def test_names_around_the_whole_article_do_not_drop_it():
     assert main_text(f"<p>{LONG}<form><p>{LONG}<input name=mail></form>") == LONG
 
 
+def test_long_paragraphs_are_text_in_any_language():
+    menu = "<nav><a href=a>One</a></nav><div><a href=b>Two</a></div>"
+    polish = "Rzeka płynie przez dolinę od tysięcy lat, a jej historię opowiadali kolejni mieszkańcy wiosek."
+    code = "total = sum(prices[k] * amounts[k] for k in range(len(prices))); print(total, file=report)"
+    for text in (polish, code, "河流穿过山谷" * 15):
+        assert main_text(f"{menu}<p>{text}</p>{menu}<footer>Imprint</footer>") == text
+
+
 def test_extraction_keeps_every_row(spark):
     rows = spark.createDataFrame([(None,), ("",), ("<p>a</p>",)], "html string").select(extract_text(F.col("html")).alias("t")).collect()
     assert sorted(r.t for r in rows) == ["", "", "a"]
