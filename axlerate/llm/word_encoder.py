@@ -23,14 +23,15 @@ class WordEncoder(dict):
     A word is a run of other characters with the white space before it. No token of a
     tokenizer that splits texts at white space crosses from one such word into the next,
     so the words' ids, joined, are the text's ids. With ``spaces=False``, for tokenizers
-    that drop white space, words come without it. Strings of special tokens in a text are
-    ordinary text. The encoder maps known words to their ids. Once they fill half of ``keep_bytes``
+    that drop white space, words come without it. Texts that hold one of the tokenizer's added
+    tokens, such as ``<|endoftext|>``, go to the tokenizer itself, which reads it as one id. The encoder maps known words to their ids. Once they fill half of ``keep_bytes``
     they become the older half, from which words are taken back when they are used again.
     """
 
     def __init__(self, path: str, spaces: bool = True, keep_bytes: int = 120_000_000):
         super().__init__()
         tokenizer = Tokenizer.from_file(path)
+        self._tokenizer, self._added = tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self._normalizer, self._splitter, self._model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self._runs = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+" if spaces else f"[^{WHITE}]+").findall
         # A letter looks the same to the model whatever letters are around it.
@@ -40,6 +41,8 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The text's ids, four little-endian bytes each."""
+        if any(token in text for token in self._added):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if self._held > self._keep:
             self._older = dict(self)
             self.clear()

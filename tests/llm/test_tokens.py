@@ -29,9 +29,8 @@ def random_texts(n: int) -> list[str]:
 def test_cached_words_give_the_tokenizers_ids(tokenizers_dir, name, spaces):
     path = os.path.join(tokenizers_dir, name)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     encoder = WordEncoder(path, spaces, keep_bytes=2000)
-    for text in [t or "" for t in ODD_TEXTS] + random_texts(3000):
+    for text in [t or "" for t in ODD_TEXTS] + ["a <|endoftext|> b", "a<|startoftext|>b"] + random_texts(3000):
         assert ids(encoder.encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
