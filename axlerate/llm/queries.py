@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlerate.llm import chat_format, decontamination, html_text, license_scan, line_quality, near_duplicates, packing, token_counts, token_files, toxicity
+from axlerate.llm import byte_bpe, chat_format, decontamination, html_text, license_scan, line_quality, near_duplicates, packing, token_counts, token_files, toxicity
 from axlerate.session import job_dir
 from axlerate.sources.tables import read_table
 
@@ -93,3 +93,15 @@ def write_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def judge_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's word and repetition counts, and whether it is worth keeping."""
     return line_quality.judge(read_table(spark, folder, "documents")).drop("text_key", "boilerplate")
+
+
+def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids, and of the bytes that they decode to."""
+    path = tokenizer("byte_bpe_50k.tiktoken")
+    docs = read_table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), path).alias("ids"))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )
