@@ -1,6 +1,6 @@
 """Byte-level BPE from a rank file: texts to token ids and back, by recursive SQL in each task.
 
-A text is split into words by the vocabulary's pattern. Words that a task hasn't met go to DuckDB
+A text is split into words by the vocabulary's pattern. Words that a worker hasn't met go to DuckDB
 together, as one row for each token and position. A recursive query joins neighbours with the
 merge table and contracts each word's leftmost pair of the lowest rank, until no word has a pair
 left. Ids become bytes again by a join with the vocabulary and an ordered aggregate.
@@ -25,8 +25,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Characters encoded, and tokens decoded, at a time; a longer text goes alone.
 CHARS, TOKENS = 4_000_000, 2_000_000
-#: Words that a task remembers before it starts afresh, and the bytes from which a word is long.
-WORDS, LONG = 1_000_000, 100
+#: Words that a Python worker remembers from task to task before it starts afresh, and the bytes from which a word is long.
+WORDS, LONG = 700_000, 100
 
 # A row's number and its pair's rank share one integer, so that one minimum finds the leftmost best pair.
 ENCODE_WORDS = """
@@ -125,7 +125,7 @@ def _places(lengths: np.ndarray) -> np.ndarray:
 
 
 class _Encoder:
-    """The words that a task has met, and their ids end to end."""
+    """The words that a worker has met, and their ids end to end."""
 
     def __init__(self, path: str):
         self.ranks, self.db = _ranks(path), _database(merges=_merges(path))
@@ -169,6 +169,11 @@ class _Encoder:
         return ids, np.diff(ends)
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> _Encoder:
+    return _Encoder(path)
+
+
 def _parts(sizes: np.ndarray, most: int) -> Iterator[slice]:
     """Ranges of rows with up to ``most`` in all, or a single larger row."""
     ends, first = np.cumsum(sizes), 0
@@ -186,7 +191,7 @@ def encode(text: Column, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(path)
+        encoder = _encoder(path)
         for texts in batches:
             found = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
             sizes = texts.fill_null("").cast(pa.large_string())
