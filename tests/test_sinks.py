@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from axlerate.operators.classify import classify_manoeuvres
@@ -46,7 +48,9 @@ def test_upsert_replaces_adds_and_is_idempotent(spark):
 def test_interrupted_version_is_ignored(spark):
     root = tempfile.mkdtemp(prefix="store-")
     store.publish(_rows(spark, [(0, "a", "0", 1.0)]), root)
-    os.makedirs(os.path.join(root, "v0000000002"))  # no _SUCCESS: an interrupted write
+    # A write that ended before its commit, and a commit that ended before it got its number.
+    _rows(spark, [(0, "a", "0", 7.0)]).write.parquet(os.path.join(root, "write=w0", "day=2026-03-02"))
+    (pathlib.Path(root) / "commits" / "0.unfinished").write_text('{"day=2026')
     assert _content(store.read_current(spark, root)) == _content(_rows(spark, [(0, "a", "0", 1.0)]))
     store.upsert(spark, root, _rows(spark, [(3, "c", "0", 3.0)]))
     assert len(store.read_current(spark, root).collect()) == 2
@@ -93,16 +97,38 @@ def test_unified_csv_round_trip_is_exact(spark):
     assert spark.sql("SELECT count(*) AS n FROM unified_samples").first().n == 3
 
 
-def test_partition_upsert_rewrites_only_touched_days(spark):
-    path = tempfile.mkdtemp(prefix="parts-") + "/t"
-    store.upsert_partitions(spark, path, _rows(spark, [(0, "a", "0", 1.0), (86_400 + 5, "a", "0", 2.0)]))
-    day_a = os.path.join(path, "day=2026-03-02")
-    before = sorted(os.listdir(day_a))
+def test_an_upsert_writes_only_touched_days(spark):
+    root = tempfile.mkdtemp(prefix="parts-") + "/t"
+    store.upsert(spark, root, _rows(spark, [(0, "a", "0", 1.0), (86_400 + 5, "a", "0", 2.0)]))
+    first = set(os.listdir(root))
     new = _rows(spark, [(86_400 + 5, "a", "0", 9.0), (86_400 + 6, "b", "1", 3.0)])
-    store.upsert_partitions(spark, path, new)
-    store.upsert_partitions(spark, path, new)
-    assert sorted(os.listdir(day_a)) == before
-    assert [r[3] for r in _content(store.read_partitioned(spark, path))] == [1.0, 9.0, 3.0]
+    store.upsert(spark, root, new)
+    store.upsert(spark, root, new)
+    for write in set(os.listdir(root)) - first:
+        assert [d for d in os.listdir(os.path.join(root, write)) if d.startswith("day=")] == ["day=2026-03-03"]
+    assert [r[3] for r in _content(store.read_current(spark, root))] == [1.0, 9.0, 3.0]
+
+
+@pytest.mark.parametrize("step", ["write", "commit"])
+def test_a_write_that_dies_loses_nothing(spark, monkeypatch, step):
+    """Whether a job dies while it writes or just before it commits, old rows stay and a rerun adds the new ones."""
+    root = tempfile.mkdtemp(prefix="crash-") + "/t"
+    store.upsert(spark, root, _rows(spark, [(0, "a", "0", 1.0), (1, "a", "0", 2.0)]))
+    new = _rows(spark, [(1, "a", "0", 5.0), (2, "a", "0", 6.0)])
+
+    def die(*args):
+        raise OSError("the machine is gone")
+
+    with monkeypatch.context() as m:
+        if step == "commit":
+            m.setattr(store, "_commit", die)
+            rows = new
+        else:
+            rows = new.withColumn("accel_x", F.when(F.col("accel_x") > 5, F.raise_error(F.lit("the machine is gone")).cast("double")).otherwise(F.col("accel_x")))
+        with pytest.raises(Exception, match="the machine is gone"):
+            store.upsert(spark, root, rows)
+    assert [r[3] for r in _content(store.read_current(spark, root))] == [1.0, 2.0]
+    assert [r[3] for r in _content(store.upsert(spark, root, new))] == [1.0, 5.0, 6.0]
 
 
 def test_a_label_that_looks_like_a_null_marker_survives_the_export(spark, tmp_path):
