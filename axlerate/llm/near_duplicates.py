@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlerate.llm.components import connected_components
@@ -27,6 +27,8 @@ BUCKETS, BANDS = 128, 32
 REST, MANTISSA = 57, 10
 #: How many standard errors an estimate may lie below the threshold before its pair is dropped.
 TOLERANCE = 6
+#: Up to how many of the documents in question may have a rare shingle.
+RARE = 8
 
 
 def sketch(values: np.ndarray) -> np.ndarray:
@@ -150,57 +152,93 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     return found.join(members, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _own_shingles(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """doc_id and own: how many of its shingles none of the other given documents has."""
+def _shingles(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """doc_id and shingle, for each shingle of the given documents."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, values in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), doc_id)), pa.array(values.view(np.int64))], ["doc_id", "shingle"])
 
-    shingles = texts.join(ids, "doc_id", "left_semi").mapInArrow(rows, "doc_id long, shingle long")
-    per_shingle = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-    return per_shingle.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own"))
+    return texts.join(ids, "doc_id", "left_semi").mapInArrow(rows, "doc_id long, shingle long")
+
+
+def _could_be_similar(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether two sets with no more than ``common`` elements in common can reach the similarity."""
+    return 100 * common >= percent * (n_a + n_b - common)
+
+
+def _compare_by_rare_shingles(docs: DataFrame, firsts: DataFrame, texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links between documents of different components that share a rare shingle, and what the others can still share.
+
+    ``docs`` has doc_id, n_shingles and component_id. A shingle is rare if 2 to RARE of these documents have it. The second
+    result is doc_id, n_shingles and common, the document's shingles that more than RARE have: two documents without
+    a common rare shingle have at most the smaller of these numbers in common.
+    """
+    shingles = stage_table(_shingles(docs.select("doc_id"), texts), "shingles")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    counts = stage_table(counts.where(F.col("n") <= RARE), "shingle-counts")
+    rare = stage_table(shingles.join(counts.where("n > 1").select("shingle"), "shingle"), "rare-shingles")
+    few = counts.where("n = 1").select("doc_id").unionByName(rare.select("doc_id")).groupBy("doc_id").agg(F.count("*").alias("few"))
+    sizes = docs.join(few, "doc_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("few", F.lit(0)))
+    sizes = stage_table(sizes.select("doc_id", "n_shingles", "component_id", "common"), "common-counts")
+    pairs = rare.select("shingle", F.col("doc_id").alias("a")).join(rare.select("shingle", F.col("doc_id").alias("b")), "shingle").where("a < b")
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("both"))
+    for side in "ab":
+        pairs = pairs.join(sizes.select(*(F.col(c).alias(f"{c}_{side}" if c != "doc_id" else side) for c in sizes.columns)), side)
+    most = F.col("both") + F.least("common_a", "common_b")
+    pairs = pairs.where(F.col("component_id_a") != F.col("component_id_b")).where(_could_be_similar(most, F.col("n_shingles_a"), F.col("n_shingles_b"), percent))
+    return _similar_pairs(pairs.select("a", "b"), firsts, texts, percent), sizes.drop("component_id")
 
 
 def _connect(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """doc_id and component_id of the documents in ``firsts`` that are connected to another.
 
-    Members lead in the order of their ids. Their ranks are those among all members of the bucket, so
-    that each leads once although later rounds leave some out.
-
-    After the first round, a pair is only looked at if its sets could be similar given how many
-    of their shingles no other undecided document has. This proves most stragglers of a large group of
-    copies to be alone without comparing them with every member.
+    First the smallest id of each bucket leads: all others are compared with it. Of the documents in buckets that stay
+    divided, those that share a rare shingle are then compared with each other. What is left can only be similar through
+    common shingles, which most stragglers of a large group of copies have too few of. The rest have ever more
+    leaders, in the order of their ids; a pair is compared in the first of its buckets alone. Ranks are those among all
+    members of a bucket, so that each leads once although later rounds leave some out.
     """
     spark = firsts.sparkSession
     bands = _bands(firsts)
     crowded = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
     members = stage_table(bands.join(crowded, "bucket").withColumn("rank", rank), "buckets")
-    labels = spark.createDataFrame([], "doc_id long, component_id long")
-    sizes = firsts.select("doc_id", "n_shingles", F.col("n_shingles").alias("shared"))
-    led, leaders = 0, 1
+
+    def divided(members: DataFrame, labels: DataFrame) -> DataFrame:
+        """The members of buckets that hold several components."""
+        members = members.join(labels, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        several = members.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
+        return stage_table(members.join(several.select("bucket"), "bucket"), "divided-buckets")
+
+    def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+        return connected_components(links.unionByName(labels.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))))
+
+    leads = members.where("rank = 1").select("bucket", F.col("doc_id").alias("a"))
+    pairs = members.where("rank > 1").select("bucket", F.col("doc_id").alias("b")).join(leads, "bucket").select("a", "b").distinct()
+    labels = joined(spark.createDataFrame([], "doc_id long, component_id long"), _similar_pairs(pairs, firsts, texts, percent))
+    rest = divided(members, labels)
+    if rest.isEmpty():
+        return labels
+    undecided = rest.select("doc_id", "component_id").distinct().join(firsts.select("doc_id", "n_shingles"), "doc_id")
+    links, sizes = _compare_by_rare_shingles(undecided, firsts, texts, percent)
+    labels = joined(labels, links)
+    # Who can be similar to anyone by common shingles alone, with all buckets of each.
+    rest = rest.drop("component_id").join(sizes.where(100 * F.col("common") >= percent * F.col("n_shingles")), "doc_id")
+    buckets = rest.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"))
+    rest = stage_table(rest.join(buckets, "doc_id"), "undecided-members")
+    led, leaders = 1, 8
     while True:
-        now = members.where(F.col("n") > led).join(labels, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        now = now.join(sizes, "doc_id").where(100 * F.col("shared") >= percent * F.col("n_shingles"))
-        divided = now.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-        now = stage_table(now.join(divided.select("bucket"), "bucket"), "divided-buckets")
+        now = divided(rest.where(F.col("n") > led), labels)
         if now.isEmpty():
             return labels
-        if led == 1:
-            own = _own_shingles(now.select("doc_id").distinct(), texts)
-            sizes = sizes.join(own, "doc_id", "left").select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shared"))
-            sizes = stage_table(sizes, "shared-counts")
-            now = now.drop("n_shingles", "shared").join(sizes, "doc_id")
-        heads = now.where(F.col("rank") <= leaders).where(F.col("rank") > led)
-        heads = heads.select("bucket", F.col("doc_id").alias("a"), F.col("component_id").alias("of_a"), F.col("n_shingles").alias("n_a"), F.col("shared").alias("shared_a"))
-        most = F.least("shared", "shared_a")
-        possible = (F.col("b") > F.col("a")) & (F.col("of_a") != F.col("component_id")) & (100 * most >= percent * (F.col("n_shingles") + F.col("n_a") - most))
-        pairs = now.withColumnRenamed("doc_id", "b").join(heads, "bucket").where(possible).select("a", "b").distinct()
-        links = _similar_pairs(pairs, firsts, texts, percent)
-        known = labels.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
-        labels = connected_components(links.unionByName(known))
+        heads = now.where(F.col("rank") <= leaders).where(F.col("rank") > led).select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component_id", "n_shingles", "common", "buckets")))
+        possible = (F.col("doc_id") > F.col("doc_id_a")) & (F.col("component_id") != F.col("component_id_a"))
+        possible &= _could_be_similar(F.least("common", "common_a"), F.col("n_shingles"), F.col("n_shingles_a"), percent)
+        possible &= F.array_min(F.array_intersect("buckets", "buckets_a")) == F.col("bucket")
+        pairs = now.join(heads, "bucket").where(possible).select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b"))
+        labels = joined(labels, _similar_pairs(pairs, firsts, texts, percent))
         led, leaders = leaders, leaders * 8
 
 

@@ -59,6 +59,22 @@ def test_copies_behind_stragglers_are_compared(spark, monkeypatch):
     assert len({r.component_id for r in rows}) == 9
 
 
+def test_a_large_group_with_stragglers_equals_all_pairs(spark):
+    """Copies of one text with few to many changed words, some changes shared, some texts cut short."""
+    rng = random.Random(11)
+    base, others = [f"w{k}" for k in range(120)], [f"v{k}" for k in range(12)]
+    texts = []
+    for k in range(400):
+        words = list(base)
+        for place in rng.sample(range(120), rng.choice([0, 1, 2, 4, 6, 9])):
+            words[place] = rng.choice(others) if k % 3 else f"own{k}"
+        texts.append(" ".join(words[: rng.choice([120, 120, 120, 80])]))
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in rows}
+    assert found == components(dict(enumerate(texts)))
+    assert 10 < len({c for _, c in found.values()}) < 390
+
+
 def test_near_duplicates_of_nothing_and_without_ids(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     row = near_duplicates(spark.createDataFrame([(None, "some text")], "doc_id long, text string")).first()
