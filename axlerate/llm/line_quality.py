@@ -1,9 +1,9 @@
 """Quality rules: word counts and repetition within a text, and lines that many documents of a host share.
 
 All of it is DataFrame functions. A host's lines are compared by the hash of their normalised
-text. A line is boilerplate if more than ``max_docs`` documents of the host carry it that are
-otherwise their own: documents which consist mostly of common lines are copies of each other,
-say nothing about a line, and are left to deduplication.
+text. A line is boilerplate if more than ``max_docs`` distinct documents of the host carry it. Documents
+that differ in nothing but such common lines count once: copies say nothing about a line and are left to
+deduplication.
 """
 
 from __future__ import annotations
@@ -90,11 +90,13 @@ def judge(docs: DataFrame, host: str = "source", max_docs: int = 100, min_words:
     measured = stage_table(text_measures(docs, host).withColumn("host", F.coalesce("host", F.lit(""))), "text-measures")
     per_line = measured.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash")).groupBy("host", "hash").count()
     common = per_line.where(F.col("count") > max_docs).select("host", "hash")
-    lines = measured.select("row", "host", F.col("n_words").alias("of_words"), F.explode("lines").alias("line"))
-    lines = lines.select("row", "host", "of_words", F.col("line.hash").alias("hash"), F.col("line.n_words").alias("n_words"))
+    hashes = F.array_distinct("lines.hash")
+    every = F.aggregate(hashes, F.lit(0).cast("long"), lambda x, h: x.bitwiseXOR(h))
+    lines = measured.select("row", "host", every.alias("every"), F.explode(hashes).alias("hash"))
     found = stage_table(lines.join(common, ["host", "hash"]), "common-lines")
-    own = found.groupBy("row").agg((F.sum("n_words") * 2 <= F.max("of_words")).alias("own")).where("own")
-    carriers = found.join(own, "row", "left_semi").groupBy("host", "hash").agg(F.count_distinct("row").alias("n"))
+    # Taking the common lines out of the sum of all leaves the mark of the document's other lines.
+    others = found.groupBy("row").agg(F.max("every").bitwiseXOR(F.bit_xor("hash")).alias("others"))
+    carriers = found.join(others, "row").groupBy("host", "hash").agg(F.count_distinct("others").alias("n"))
     boilerplate = carriers.where(F.col("n") > max_docs).select("host", "hash")
     removed = found.join(boilerplate, ["host", "hash"]).groupBy("row").agg(F.collect_set("hash").alias("boilerplate"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))

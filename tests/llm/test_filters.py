@@ -135,6 +135,25 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert texts[3] == own(3) and texts[104] == rows[34][1] and texts[201] == rows[-1][1]
 
 
+def test_lines_of_a_host_that_is_mostly_template(spark):
+    """Made-up pages: a menu of 40 words on every page, with long, short or no text of its own, against a plain count."""
+    rng = random.Random(4)
+    menu = [" ".join(f"menu{k}{j}" for j in range(8)) for k in range(5)]
+    own = [[" ".join(rng.choices(["alpha", "beta", "gamma", "delta"], k=n)) + f" page{k}x"] if n else [] for k in range(60) for n in (14, 3, 0)]
+    texts = ["\n".join(menu + lines) for lines in own] + ["\n".join(menu[:1] + ["a page of another kind with quite enough words of its own"])]
+    rows = [(k, t, "host") for k, t in enumerate(texts)] + [(1000 + k, t, "other") for k, t in enumerate(texts[:30])]
+    got = {r.doc_id: r for r in line_quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_docs=50).collect()}
+    carriers = defaultdict(set)
+    for _, text, host in rows:
+        for line in text.split("\n"):
+            carriers[host, re.sub("[0-9]+", "0", line)].add(text)
+    for doc_id, text, host in rows:
+        left = [line for line in text.split("\n") if len(carriers[host, re.sub("[0-9]+", "0", line)]) <= 50]
+        words = sum(len(line.split()) for line in left)
+        assert (got[doc_id].n_left, got[doc_id].kept) == (words, not got[doc_id].base_failed and words >= 10)
+    assert {got[k].kept for k in range(0, 180, 3)} == {True} and not any(got[k].kept for k in range(180) if k % 3)
+
+
 def test_licenses_are_found_in_place(spark, odd_docs):
     notices = license_scan.NOTICES["MIT"]
     filler = " ".join(f"word{k}" for k in range(300))
