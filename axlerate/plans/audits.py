@@ -122,3 +122,14 @@ def tag_event_type(spark: SparkSession, folder: str) -> DataFrame:
         "source_file", F.col("row_index").cast("long"), "event_type", "label", "timestamp",
         "accel_x", "accel_y", "accel_z", "gyro_roll", "gyro_pitch", "gyro_yaw",
     )
+
+
+def sensor_mounting_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle, where gravity points and whether yaw agrees with sideways acceleration."""
+    from axlerate.functions.paths import vehicle_from_path
+    from axlerate.operators.fleet import sensor_mounting
+    from axlerate.operators.resample import resample_seconds
+    from axlerate.plans.common import samples
+
+    rows = samples(spark, folder, keep=("source_file",)).withColumn("vehicle", vehicle_from_path("source_file"))
+    return sensor_mounting(resample_seconds(rows, ("vehicle", "event_type", "label")))

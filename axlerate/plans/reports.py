@@ -188,3 +188,11 @@ def jerk_per_recording(spark: SparkSession, folder: str) -> DataFrame:
     """
     keys = ("source_file", "event_type", "label")
     return _sample_jerk(samples(spark, folder, keep=("source_file",)), keys=keys)
+
+
+def vibration_spectrum(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each event type shakes the truck at 1 to 10 Hz on every axis."""
+    from axlerate.operators.spectrum import vibration_spectrum as _spectrum
+    from axlerate.plans.common import raw_lines
+
+    return _spectrum(raw_lines(spark, folder))

@@ -546,6 +546,55 @@ SELECT source_file, event_type, label, "timestamp", {_CH}, last_accel_x, last_ac
     ELSE (accel_z - last_accel_z) / NULLIF("timestamp" - last_timestamp, 0) END AS jerk_z
 FROM lagged"""
 
+_BY_VEHICLE = f"""{_SAMPLES}, {_SAMPLES_WITH_VEHICLE}, {_buckets('vehicle, event_type, label', 'sv')}"""
+
+VEHICLE_TRIPS = f"""WITH {_BY_VEHICLE}, {_classified('vehicle, event_type, label', 'vehicle, ')},
+secs AS (
+  SELECT vehicle, epoch(date_timestamp)::BIGINT AS sec, max(is_accelerating) AS a, max(is_breaking) AS b,
+    max(is_turning_left) AS l, max(is_turning_right) AS r, max(jerk_x) AS hi, min(jerk_x) AS lo
+  FROM c GROUP BY ALL
+),
+marked AS (
+  SELECT *, CASE WHEN sec - lag(sec) OVER (PARTITION BY vehicle ORDER BY sec) <= 600 THEN 0 ELSE 1 END AS new FROM secs
+),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY vehicle ORDER BY sec) AS trip FROM marked),
+files AS (
+  SELECT n.vehicle, trip, count(DISTINCT source_file) AS recordings
+  FROM numbered n JOIN (SELECT DISTINCT vehicle, source_file, "timestamp" // 1000000 AS sec FROM sv) f
+    ON f.vehicle IS NOT DISTINCT FROM n.vehicle AND f.sec = n.sec
+  GROUP BY ALL
+),
+trips AS (
+  SELECT vehicle, trip, to_timestamp(min(sec)) AS trip_start, to_timestamp(max(sec) + 1) AS trip_end, count(*) AS active_seconds,
+    sum(a)::BIGINT AS accelerating, sum(b)::BIGINT AS braking, sum(l)::BIGINT AS turning_left, sum(r)::BIGINT AS turning_right,
+    max(hi) AS max_jerk_x, min(lo) AS min_jerk_x
+  FROM numbered GROUP BY ALL
+)
+SELECT t.vehicle, trip_start, trip_end, active_seconds, recordings, accelerating, braking, turning_left, turning_right, max_jerk_x, min_jerk_x
+FROM trips t JOIN files f ON f.vehicle IS NOT DISTINCT FROM t.vehicle AND f.trip = t.trip"""
+
+SENSOR_MOUNTING_CHECK = f"""WITH {_BY_VEHICLE}
+SELECT vehicle, count(*) AS buckets, avg(accel_x) AS mean_accel_x, avg(accel_y) AS mean_accel_y, avg(accel_z) AS mean_accel_z,
+  corr(gyro_yaw, accel_y) AS yaw_lateral_correlation
+FROM b GROUP BY vehicle"""
+
+VIBRATION_SPECTRUM = f"""WITH w AS (
+  SELECT source_file, "timestamp" // 1000000 AS sec, ("timestamp" % 1000000) / 1e6 AS s, accel_x, accel_y, accel_z,
+    avg(accel_x) OVER w AS mx, avg(accel_y) OVER w AS my, avg(accel_z) OVER w AS mz
+  FROM sensor_samples
+  WHERE "timestamp" IS NOT NULL AND accel_x IS NOT NULL AND accel_y IS NOT NULL AND accel_z IS NOT NULL
+  WINDOW w AS (PARTITION BY source_file, "timestamp" // 1000000)
+),
+p AS (
+  SELECT source_file, sec, f::INTEGER AS frequency_hz, count(*) AS n,
+    (sum((accel_x - mx) * cos(2 * pi() * f * s)) ** 2 + sum((accel_x - mx) * sin(2 * pi() * f * s)) ** 2) / count(*) ** 2 AS x,
+    (sum((accel_y - my) * cos(2 * pi() * f * s)) ** 2 + sum((accel_y - my) * sin(2 * pi() * f * s)) ** 2) / count(*) ** 2 AS y,
+    (sum((accel_z - mz) * cos(2 * pi() * f * s)) ** 2 + sum((accel_z - mz) * sin(2 * pi() * f * s)) ** 2) / count(*) ** 2 AS z
+  FROM w, range(1, 11) AS r(f) GROUP BY source_file, sec, f
+)
+SELECT {_event_type('source_file')} AS event_type, frequency_hz, count(*) AS windows, avg(x) AS power_x, avg(y) AS power_y, avg(z) AS power_z
+FROM p WHERE n >= 2 * frequency_hz GROUP BY ALL"""
+
 # Statements that are building blocks for others rather than one query's result.
 _NOT_QUERIES = {"UPSERTED_CLASSIFICATION"}
 
