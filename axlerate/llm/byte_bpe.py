@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from axlerate.llm.worker_cache import keep
+
 #: What counts as a word in the vocabularies of this kind.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -169,11 +171,6 @@ class _Encoder:
         return ids, np.diff(ends)
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> _Encoder:
-    return _Encoder(path)
-
-
 def _parts(sizes: np.ndarray, most: int) -> Iterator[slice]:
     """Ranges of rows with up to ``most`` in all, or a single larger row."""
     ends, first = np.cumsum(sizes), 0
@@ -191,7 +188,7 @@ def encode(text: Column, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(path)
+        encoder = keep(("byte-level BPE", path), lambda: _Encoder(path))
         for texts in batches:
             found = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
             sizes = texts.fill_null("").cast(pa.large_string())

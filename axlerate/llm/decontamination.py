@@ -7,13 +7,13 @@ item. Runs of at least a window's length mark the words they cover.
 
 from __future__ import annotations
 
-import functools
 import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axlerate.llm.worker_cache import keep
 from axlerate.sinks.files import stage_table
 
 OVERLAP = "n_words long, n_hit long, items array<string>, spans array<struct<first:int,last:int>>"
@@ -117,9 +117,8 @@ class SuffixAutomaton:
         return spans, items
 
 
-@functools.lru_cache(maxsize=1)
 def _automaton(items: tuple[tuple[str, str], ...], window: int) -> SuffixAutomaton:
-    return SuffixAutomaton(items, window)
+    return keep(("automaton", items, window), lambda: SuffixAutomaton(items, window))
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -10,6 +10,7 @@ as long with many landmarks as with one. A text is judged by its worst words.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axlerate.llm.worker_cache import keep
+
 #: Where a subsequence's other characters stand after its first; what a gap leaves of its weight.
 STEPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4), (1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4))
 DECAY = 0.5
@@ -95,8 +98,8 @@ class Model:
 class TextScorer:
     """Finds the worst words of texts, through a bounded cache of words."""
 
-    def __init__(self, model: Model, keep: int = 500_000):
-        self.model, self.keep = model, keep
+    def __init__(self, model: Model, most: int = 300_000):
+        self.model, self.most = model, most
         self.known: dict[str, float] = {}
 
     def worst(self, texts: list[str]) -> np.ndarray:
@@ -105,7 +108,7 @@ class TextScorer:
         for k, text in enumerate(texts):
             words = words_of(text)
             if new := list(words.difference(self.known)):
-                if len(self.known) > self.keep:
+                if len(self.known) > self.most:
                     self.known.clear()
                     new = list(words)
                 self.known.update(zip(new, self.model.score_words(new).tolist()))
@@ -210,13 +213,12 @@ def train(labelled: DataFrame, sample: int = SAMPLE, most_words: int = 20_000) -
 
 
 def _worst(model: Model):
-    held: list[TextScorer] = []
+    key = ("toxic words", hashlib.sha256(model.weights.tobytes()).digest(), model.bias)
 
     @F.arrow_udf("array<double>")
     def worst(texts: pa.Array) -> pa.Array:
-        if not held:
-            held.append(TextScorer(model))
-        return pa.array(held[0].worst([t.as_py() or "" for t in texts]).tolist(), pa.list_(pa.float64()))
+        scorer = keep(key, lambda: TextScorer(model))
+        return pa.array(scorer.worst([t.as_py() or "" for t in texts]).tolist(), pa.list_(pa.float64()))
 
     return worst
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import functools
 import re
 from array import array
 
 from tokenizers import Tokenizer
 
+from axlerate.llm.worker_cache import keep
+
 #: The characters with Unicode's White_Space property.
 WHITE = "".join(map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 
@@ -87,7 +88,6 @@ class WordEncoder(dict):
         return array("I", [t.id for part, _ in self._split(word) for t in self._model.tokenize(part)]).tobytes()
 
 
-@functools.cache
 def word_encoder(path: str, spaces: bool = True) -> WordEncoder:
-    """One encoder for each Python worker, kept over its tasks."""
-    return WordEncoder(path, spaces)
+    """The Python worker's encoder, kept over tasks until another operator runs there."""
+    return keep(("word encoder", path, spaces), lambda: WordEncoder(path, spaces))
