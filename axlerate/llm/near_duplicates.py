@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from axlerate.llm.components import connected_components
 from axlerate.llm.shingles import shingle_sets
+from axlerate.llm.worker_cache import give_back
 from axlerate.sinks.files import stage_table
 
 BUCKETS, BANDS = 128, 32
@@ -84,6 +85,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(registers, pa.binary())],
                 ["doc_id", "n_shingles", "digest", "registers"],
             )
+        give_back()
 
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, n_shingles long, digest binary, registers binary")
 

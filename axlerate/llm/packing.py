@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from axlerate.llm.word_encoder import word_encoder
+from axlerate.llm.worker_cache import give_back
 from axlerate.sinks.files import stage_table
 
 
@@ -61,6 +62,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
                         ["doc_id", "piece", "start", "length", "ids"],
                     )
                     of, number, ids, held = [], [], [], 0
+        give_back()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(pieces, f"doc_id {kind}, piece int, start long, length long, ids binary")

@@ -11,6 +11,7 @@ as long with many landmarks as with one. A text is judged by its worst words.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlerate.llm.worker_cache import keep
+from axlerate.llm.worker_cache import give_back, keep
 
 #: Where a subsequence's other characters stand after its first; what a gap leaves of its weight.
 STEPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4), (1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4))
@@ -216,9 +217,11 @@ def _worst(model: Model):
     key = ("toxic words", hashlib.sha256(model.weights.tobytes()).digest(), model.bias)
 
     @F.arrow_udf("array<double>")
-    def worst(texts: pa.Array) -> pa.Array:
+    def worst(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = keep(key, lambda: TextScorer(model))
-        return pa.array(scorer.worst([t.as_py() or "" for t in texts]).tolist(), pa.list_(pa.float64()))
+        for texts in batches:
+            yield pa.array(scorer.worst([t.as_py() or "" for t in texts]).tolist(), pa.list_(pa.float64()))
+        give_back()
 
     return worst
 
