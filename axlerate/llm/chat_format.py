@@ -46,7 +46,7 @@ LAYOUTS = (
     Layout("prompt", fields=(("system", "system"), ("prompt", "user"), ("completion", "assistant")), optional=frozenset({"system"})),
     Layout("question", fields=(("system", "system"), ("question", "user"), ("answer", "assistant")), optional=frozenset({"system"})),
 )
-#: Other names of the roles.
+#: The names of the roles in records that say who a turn is from; others keep theirs.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
@@ -93,7 +93,8 @@ def canonical_turns(record: object) -> tuple[str, list[tuple[str, str]]] | None:
     else:
         turns = [(role, record.get(name)) for name, role in layout.fields if name not in layout.optional or record.get(name) is not None]
     as_text = lambda v: "" if v is None else v if isinstance(v, str) else json.dumps(v, ensure_ascii=False)
-    return layout.name, [(ROLES.get(as_text(role), as_text(role)), as_text(text)) for role, text in turns]
+    names = ROLES if layout.role == "from" else {}
+    return layout.name, [(names.get(as_text(role), as_text(role)), as_text(text)) for role, text in turns]
 
 
 def escape(text: str) -> str:

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z) | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+)(?:>|\Z)""",
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z) | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)""",
     re.DOTALL | re.VERBOSE,
 )
 HINTED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -39,8 +39,8 @@ HINTS = set(
     "sponsored subscribe subscription teaser toolbar widget".split()
 )
 MIN_LENGTH, MAX_LINKS = 70, 0.5
-#: An element with more than this share of the page's text is the page, whatever its name says.
-MOST = 0.75
+#: An element that holds the main text or heading, or a menu and a footer of its own, is the page, whatever its name says.
+HOLDS_PAGE = ({"main"}, {"h1"}, {"nav", "footer"})
 #: Elements that a visitor fills in; hidden ones hold what the server keeps.
 FIELDS = {"input", "select", "textarea"}
 HIDDEN_FIELD = re.compile(r"""\btype\s*=\s*["']?hidden""", re.IGNORECASE)
@@ -51,16 +51,15 @@ class Mark:
     """An element whose name or attributes say that it isn't the article's, and what it holds."""
 
     kind: str  # "sure", "form" or "hint"
-    chars: int = 0
     paragraphs: int = 0
     fields: int = 0
-    has_main: bool = False
+    holds: set[str] = field(default_factory=set)
 
-    def stands(self, total: int) -> bool:
-        """Whether the element's text is outside the article, on a page with ``total`` characters of text."""
+    def stands(self) -> bool:
+        """Whether the element's text is outside the article."""
         if self.kind == "sure":
             return True
-        return not self.has_main and self.chars <= MOST * total and (self.kind == "hint" or self.paragraphs <= self.fields)
+        return not any(names <= self.holds for names in HOLDS_PAGE) and (self.kind == "hint" or self.paragraphs <= self.fields)
 
 
 @dataclass(slots=True)
@@ -86,7 +85,6 @@ def read_blocks(page: str) -> list[Block]:
             blocks.append(Block(text, linked, False, main))
             marked.append(marks)
             for mark in marks:
-                mark.chars += len(text)
                 mark.paragraphs += len(text) >= MIN_LENGTH and linked <= MAX_LINKS * len(text)
         parts.clear()
         linked = 0
@@ -137,18 +135,16 @@ def read_blocks(page: str) -> list[Block]:
             # An article's own names often list its topics; one inside another is a comment or a teaser.
             if not (name in MAIN and all(e[0] != "article" for e in open_elements)) and (hints & HINTS or (not main and "header" in hints)):
                 marks += (Mark("hint"),)
-            if name == "main":
-                for mark in marks:
-                    mark.has_main = True
+            for mark in marks:
+                mark.holds.add(name)
             if name in MAIN and not main:
                 mains += 1
                 main = mains
             if name != "body" and name != "html":
                 open_elements.append((name, marks, main))
     finish()
-    total = sum(len(b.text) for b in blocks)
     for block, marks in zip(blocks, marked):
-        block.around = any(mark.stands(total) for mark in marks)
+        block.around = any(mark.stands() for mark in marks)
     return blocks
 
 

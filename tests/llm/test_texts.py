@@ -41,6 +41,17 @@ def test_names_around_the_whole_article_do_not_drop_it():
     assert main_text(f"<p>{LONG}<form><p>{LONG}<input name=mail></form>") == LONG
 
 
+def test_comments_longer_than_the_article_stay_out():
+    comments = "".join(f"<p>{LONG} {k}</p>" for k in range(6))
+    assert main_text(f"<h1>Title</h1><p>{LONG}</p><div id=comments>{comments}</div>") == f"Title {LONG}"
+
+
+def test_apostrophes_in_markup():
+    """A quote delimits a value only after the equals sign."""
+    for tag in ("<p class=it's>", "<p it's>", "<p title='a > b'>", '<p title = "it\'s > b">'):
+        assert main_text(f"{tag}{LONG} It's here.</p><p>{LONG}</p>") == f"{LONG} It's here. {LONG}"
+
+
 def test_long_paragraphs_are_text_in_any_language():
     menu = "<nav><a href=a>One</a></nav><div><a href=b>Two</a></div>"
     polish = "Rzeka płynie przez dolinę od tysięcy lat, a jej historię opowiadali kolejni mieszkańcy wiosek."
