@@ -1,8 +1,8 @@
 """Main text of web pages by two passes of rules over their blocks.
 
-The first pass decides blocks by where they stand, how much of them is links and how long they
-are, which holds for any language, and for code and tables. Short blocks that it can't decide take
-the label of the nearest decided blocks around them.
+The first pass decides blocks by where they stand, how much of them is links, how long they are and, on
+pages in a language whose stop words are listed, how many of their words are such. Length and links alone
+decide in other languages. Short blocks that it can't decide take the label of the nearest decided blocks around them.
 """
 
 from __future__ import annotations
@@ -39,6 +39,15 @@ HINTS = set(
     "sponsored subscribe subscription teaser toolbar widget".split()
 )
 MIN_LENGTH, MAX_LINKS = 70, 0.5
+#: The commonest words of running text by language.
+STOP_WORDS = {
+    "de": set("als am an auch auf aus bei das dass dem den der des die ein eine einem einen einer er es für hat ich im in ist mit nach nicht oder sich sie sind so und von war werden wie wird zu zum zur".split()),
+    "en": set("a all an and are as at be but by can for from had has have he her his i if in is it its not of on or she so that the their there they this to was we were which who will with would you".split()),
+    "es": set("a al como con de del el en es esta este fue ha la las lo los más no o para pero por que se ser sin sobre son su sus también un una y ya".split()),
+    "fr": set("a au aux avec ce ces cette dans de des du elle en est et il ils je la le les leur mais ne nous ont ou par pas plus pour qu que qui sa se ses son sont sur un une vous".split()),
+}
+#: The share of stop words from which a page's long blocks are in that language, and from which one of them is running text.
+IN_LANGUAGE, RUNNING_TEXT = 0.25, 0.1
 #: An element that holds the main text or heading, or a menu and a footer of its own, is the page, whatever its name says.
 HOLDS_PAGE = ({"main"}, {"h1"}, {"nav", "footer"})
 #: Elements that a visitor fills in; hidden ones hold what the server keeps.
@@ -68,6 +77,7 @@ class Block:
     linked: int  # characters inside links
     around: bool  # stands in a menu, footer, advert or the like
     main: int  # which article it stands in; 0 for none
+    preformatted: bool
 
 
 def read_blocks(page: str) -> list[Block]:
@@ -82,7 +92,7 @@ def read_blocks(page: str) -> list[Block]:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
             _, marks, main = open_elements[-1]
-            blocks.append(Block(text, linked, False, main))
+            blocks.append(Block(text, linked, False, main, any(e[0] == "pre" for e in open_elements)))
             marked.append(marks)
             for mark in marks:
                 mark.paragraphs += len(text) >= MIN_LENGTH and linked <= MAX_LINKS * len(text)
@@ -155,16 +165,34 @@ def _decide(block: Block, has_main: bool) -> bool | None:
     return True if len(block.text) >= MIN_LENGTH else None
 
 
+def _drop_lists_of_names(blocks: list[Block], labels: list[bool | None]) -> None:
+    """Unlabels long blocks almost without stop words before the first and after the last running text.
+
+    These are menus, imprints and the like in plain text. Between running text they stay, as does preformatted text.
+    """
+    words = {k: re.findall(r"\w+", blocks[k].text.lower()) for k, label in enumerate(labels) if label and not blocks[k].preformatted}
+    total = sum(map(len, words.values()))
+    common = max(STOP_WORDS.values(), key=lambda stop: sum(w in stop for found in words.values() for w in found))
+    shares = {k: sum(w in common for w in found) / max(1, len(found)) for k, found in words.items()}
+    if sum(shares[k] * len(words[k]) for k in words) < IN_LANGUAGE * total or not total:
+        return
+    running = [k for k, share in shares.items() if share >= RUNNING_TEXT]
+    for k in shares:
+        labels[k] = running[0] <= k <= running[-1]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by a space.
 
-    Where the page marks its articles, only blocks inside them count, and undecided blocks look
-    no further than their own article. Without a decided block in reach a block is kept. An
+    Where the page marks its articles, only blocks inside them count, all long ones whatever their words, and
+    undecided blocks look no further than their own article. Without a decided block in reach a block is kept. An
     equal distance to text and to other content counts as text.
     """
     blocks = read_blocks(page or "")
     has_main = any(b.main and not b.around for b in blocks)
     labels = [_decide(b, has_main) for b in blocks]
+    if not has_main:
+        _drop_lists_of_names(blocks, labels)
 
     def nearest(order: range) -> list[tuple[float, bool]]:
         """For each block, how far the last decided one in this order is, and whether it isn't text."""

@@ -60,6 +60,21 @@ def test_long_paragraphs_are_text_in_any_language():
         assert main_text(f"{menu}<p>{text}</p>{menu}<footer>Imprint</footer>") == text
 
 
+def test_plain_text_menus_and_imprints_stay_out():
+    menu = "Home Products Services Company Careers Contact Support Downloads Partners Press Legal"
+    imprint = "Example Media Ltd, 12 Main Street, Springfield, registered number 12345, phone 555 0100"
+    table = "January 12 mm, February 14 mm, March 31 mm, April 55 mm, May 61 mm, June 48 mm"
+    code = "total = sum(prices[k] * amounts[k] for k in range(len(prices))); print(total, file=report)"
+    page = f"<div>{menu}</div><h1>Rivers</h1><p>{LONG}</p><div>{table}</div><p>{LONG}</p><pre>{code}</pre><div>{imprint}</div>"
+    assert main_text(page) == f"Rivers {LONG} {table} {LONG} {code}"
+    assert main_text(f"<article><p>{LONG}</p><p>{table}</p></article>") == f"{LONG} {table}"
+
+
+def test_long_pages_keep_every_paragraph():
+    paragraphs = [f"{LONG} {k}" for k in range(20_000)]
+    assert main_text("<nav>Menu</nav>" + "".join(f"<p>{p}" for p in paragraphs)) == " ".join(paragraphs)
+
+
 def test_extraction_keeps_every_row(spark):
     rows = spark.createDataFrame([(None,), ("",), ("<p>a</p>",)], "html string").select(extract_text(F.col("html")).alias("t")).collect()
     assert sorted(r.t for r in rows) == ["", "", "a"]
