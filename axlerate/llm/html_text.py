@@ -47,7 +47,7 @@ STOP_WORDS = {
     "fr": set("a au aux avec ce ces cette dans de des du elle en est et il ils je la le les leur mais ne nous ont ou par pas plus pour qu que qui sa se ses son sont sur un une vous".split()),
 }
 #: The share of stop words from which a page's long blocks are in that language, and from which one of them is running text.
-IN_LANGUAGE, RUNNING_TEXT = 0.25, 0.1
+IN_LANGUAGE, RUNNING_TEXT = 0.3, 0.1
 #: An element that holds the main text or heading, or a menu and a footer of its own, is the page, whatever its name says.
 HOLDS_PAGE = ({"main"}, {"h1"}, {"nav", "footer"})
 #: Elements that a visitor fills in; hidden ones hold what the server keeps.

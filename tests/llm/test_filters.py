@@ -163,3 +163,20 @@ def test_licenses_are_found_in_place(spark, odd_docs):
     assert [found[k][0][0] if found[k] else None for k in (100, 101, 102, 103)] == ["MIT", "MIT", "MIT", None]
     assert 280 <= found[100][0][1] <= 300
     assert not any(found[k] for k in range(11))
+
+
+def test_related_licenses_are_told_apart():
+    templates = [(name, notice) for name, notices in license_scan.NOTICES.items() for notice in notices]
+    scanner = license_scan.Scanner(templates, 0.75)
+    filler = " ".join(f"word{k}" for k in range(40))
+    for name, notice in templates:
+        for text in (notice, f"{filler} {notice}. {filler}", f"{notice}\n" * 3):
+            assert list(scanner.scan([text])[0]) == [name]
+    both = f"{license_scan.NOTICES['LGPL-3.0'][1]}; {license_scan.NOTICES['GPL-2.0'][1]}"
+    assert [sorted(found) for found in scanner.scan([both, "", f"{filler} {both} {filler}"])] == [["GPL-2.0", "LGPL-3.0"], [], ["GPL-2.0", "LGPL-3.0"]]
+    # A version without a notice of its own is none of the others.
+    assert scanner.scan(["licensed under the GNU General Public License, version 1"]) == [{}]
+
+
+def test_licenses_of_an_empty_table(spark):
+    assert spark.createDataFrame([], "text string").select(license_scan.license_matches(F.col("text"))).collect() == []
