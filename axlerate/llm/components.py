@@ -36,3 +36,20 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("doc_id"), F.col("b").alias("component_id"))
         before = state
         links = stage_table(_star(_star(links, True), False), "links")
+
+
+def add_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels that ``connected_components`` gives once further links (a, b) are there.
+
+    Only the components that the links connect are searched anew, as one node each.
+    """
+    for side in "ab":
+        of_side = labels.select(F.col("doc_id").alias(side), F.col("component_id").alias(f"{side}_in"))
+        links = links.join(of_side, side, "left").withColumn(side, F.coalesce(f"{side}_in", side)).drop(f"{side}_in")
+    links = stage_table(links.where("a <> b").distinct(), "component-links")
+    if links.isEmpty():
+        return labels
+    moved = stage_table(connected_components(links), "moved-components")
+    into = moved.select(F.col("doc_id").alias("component_id"), F.col("component_id").alias("into"))
+    known = labels.join(into, "component_id", "left").select("doc_id", F.coalesce("into", "component_id").alias("component_id"))
+    return stage_table(known.unionByName(moved), "labels")

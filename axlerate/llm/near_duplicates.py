@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from axlerate.llm.components import connected_components
+from axlerate.llm.components import add_links, connected_components
 from axlerate.llm.shingles import shingle_sets
 from axlerate.llm.worker_cache import give_back
 from axlerate.sinks.files import stage_table
@@ -202,7 +202,6 @@ def _connect(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     leaders, in the order of their ids; a pair is compared in the first of its buckets alone. Ranks are those among all
     members of a bucket, so that each leads once although later rounds leave some out.
     """
-    spark = firsts.sparkSession
     bands = _bands(firsts)
     crowded = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
@@ -214,18 +213,15 @@ def _connect(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         several = members.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
         return stage_table(members.join(several.select("bucket"), "bucket"), "divided-buckets")
 
-    def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
-        return connected_components(links.unionByName(labels.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))))
-
     leads = members.where("rank = 1").select("bucket", F.col("doc_id").alias("a"))
     pairs = members.where("rank > 1").select("bucket", F.col("doc_id").alias("b")).join(leads, "bucket").select("a", "b").distinct()
-    labels = joined(spark.createDataFrame([], "doc_id long, component_id long"), _similar_pairs(pairs, firsts, texts, percent))
+    labels = connected_components(_similar_pairs(pairs, firsts, texts, percent))
     rest = divided(members, labels)
     if rest.isEmpty():
         return labels
     undecided = rest.select("doc_id", "component_id").distinct().join(firsts.select("doc_id", "n_shingles"), "doc_id")
     links, sizes = _compare_by_rare_shingles(undecided, firsts, texts, percent)
-    labels = joined(labels, links)
+    labels = add_links(labels, links)
     # Who can be similar to anyone by common shingles alone, with all buckets of each.
     rest = rest.drop("component_id").join(sizes.where(100 * F.col("common") >= percent * F.col("n_shingles")), "doc_id")
     buckets = rest.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"))
@@ -240,7 +236,7 @@ def _connect(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         possible &= _could_be_similar(F.least("common", "common_a"), F.col("n_shingles"), F.col("n_shingles_a"), percent)
         possible &= F.array_min(F.array_intersect("buckets", "buckets_a")) == F.col("bucket")
         pairs = now.join(heads, "bucket").where(possible).select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b"))
-        labels = joined(labels, _similar_pairs(pairs, firsts, texts, percent))
+        labels = add_links(labels, _similar_pairs(pairs, firsts, texts, percent))
         led, leaders = leaders, leaders * 8
 
 

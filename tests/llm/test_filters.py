@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from axlerate.llm import decontamination, license_scan, line_quality
 from axlerate.llm import near_duplicates as near
+from axlerate.llm.components import add_links, connected_components
 from axlerate.llm.near_duplicates import near_duplicates
 
 
@@ -75,6 +76,16 @@ def test_a_large_group_with_stragglers_equals_all_pairs(spark):
     assert 10 < len({c for _, c in found.values()}) < 390
 
 
+def test_links_added_later_give_the_same_components(spark):
+    rng = random.Random(5)
+    links = [(rng.randrange(200), rng.randrange(200)) for _ in range(150)]
+    frame = lambda rows: spark.createDataFrame(rows, "a long, b long")
+    labels = connected_components(frame(links[:60]))
+    for part in (links[60:100], links[:10], [], links[100:]):
+        labels = add_links(labels, frame(part))
+    assert sorted(labels.collect()) == sorted(connected_components(frame(links)).collect())
+
+
 def test_near_duplicates_of_nothing_and_without_ids(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     row = near_duplicates(spark.createDataFrame([(None, "some text")], "doc_id long, text string")).first()
