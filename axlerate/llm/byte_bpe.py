@@ -20,13 +20,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from axlerate.llm.worker_cache import keep
+from axlerate.llm.worker_cache import give_back, keep
 
 #: What counts as a word in the vocabularies of this kind.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Characters encoded, and tokens decoded, at a time; a longer text goes alone.
-CHARS, TOKENS = 4_000_000, 2_000_000
+#: Bytes encoded, and tokens decoded, at a time; a longer text goes alone. They bound what a worker holds beside its words.
+CHARS, TOKENS = 1_000_000, 400_000
 #: Words that a Python worker remembers from task to task before it starts afresh, and the bytes from which a word is long.
 WORDS, LONG = 700_000, 100
 
@@ -190,12 +190,12 @@ def encode(text: Column, path: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = keep(("byte-level BPE", path), lambda: _Encoder(path))
         for texts in batches:
-            found = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
-            sizes = texts.fill_null("").cast(pa.large_string())
-            for part in _parts(np.diff(np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset :][: len(sizes) + 1]), CHARS):
-                found.append(encoder.encode(sizes[part].to_pylist()))
-            flat, lengths = (np.concatenate(x) for x in zip(*found))
-            yield pa.ListArray.from_arrays(np.concatenate([[0], lengths.cumsum()]).astype(np.int32), flat)
+            texts = texts.fill_null("").cast(pa.large_string())
+            sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1])
+            for part in _parts(sizes, CHARS):
+                flat, lengths = encoder.encode(texts[part].to_pylist())
+                yield pa.ListArray.from_arrays(np.concatenate([[0], lengths.cumsum()]).astype(np.int32), flat)
+        give_back()
 
     return ids(text)
 
@@ -209,13 +209,15 @@ def decode(ids: Column, path: str) -> Column:
         db = _database(vocabulary=pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": [t.hex() for t in ranks]}))
         for batch in batches:
             lengths = batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            out = [b""] * len(batch)
             for part in _parts(lengths, TOKENS):
                 sizes = lengths[part]
-                tokens = pa.table({"text": np.repeat(np.arange(part.start, part.stop), sizes), "pos": _places(sizes), "token": batch[part].flatten()})
+                tokens = pa.table({"text": np.repeat(np.arange(len(sizes)), sizes), "pos": _places(sizes), "token": batch[part].flatten()})
                 found = _query(db, DECODE, "tokens", tokens)
+                out = [b""] * len(sizes)
                 for k, data in zip(found["text"].tolist(), found["bytes"]):
                     out[k] = bytes(data)
-            yield pa.array(out, pa.binary())
+                yield pa.array(out, pa.binary())
+        db.close()
+        give_back()
 
     return texts(ids)

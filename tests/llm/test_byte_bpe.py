@@ -44,6 +44,17 @@ def test_a_task_that_forgets_its_words_gives_the_same_ids(path, library, monkeyp
         assert encoder.encode([text])[0].tolist() == library.encode_ordinary(text)
 
 
+def test_results_come_in_parts_of_bounded_size(spark, path, library):
+    # Made-up texts, together more than a worker handles at a time.
+    texts = [f"{k} " + "one two three " * 7000 for k in range(24)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    ids = docs.select("doc_id", byte_bpe.encode(F.col("text"), path).alias("ids"))
+    parts = ids.mapInArrow(lambda batches: batches, ids.schema)
+    assert sum(map(len, texts)) > 2 * byte_bpe.CHARS
+    rows = parts.withColumn("back", byte_bpe.decode(F.col("ids"), path)).collect()
+    assert {r.doc_id: (r.ids, bytes(r.back)) for r in rows} == {k: (library.encode_ordinary(t), t.encode()) for k, t in enumerate(texts)}
+
+
 def test_unknown_ids_and_missing_arrays(spark, path):
     rows = spark.createDataFrame([(1, None), (2, []), (3, [64, 99_999_999, 65])], "k int, ids array<int>")
     assert {r.k: bytes(r.b) for r in rows.select("k", byte_bpe.decode(F.col("ids"), path).alias("b")).collect()} == {1: b"", 2: b"", 3: b"ab"}
