@@ -20,6 +20,9 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# A quoted field may hold line breaks, so a file can't be split and one task reads all of it.
+# Some 40 MB a file keep that small, however much one task writes.
+LINES_PER_FILE = 250_000
 # Reading: an empty unquoted field is NULL and "" is empty text. Spark maps both to
 # its nullValue when that is '', so NULL is matched through a marker, new for each
 # read, which the parser substitutes for empty unquoted fields.
@@ -41,7 +44,7 @@ def unified_rows(tagged: DataFrame) -> DataFrame:
 
 def export_unified_csv(tagged: DataFrame, path: str) -> None:
     """Writes one CSV folder (many part files) with a header line."""
-    unified_rows(tagged).write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(path)
+    unified_rows(tagged).write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=LINES_PER_FILE).mode("errorifexists").csv(path)
 
 
 def read_unified_csv(spark: SparkSession, path: str, view: str | None = "unified_samples") -> DataFrame:

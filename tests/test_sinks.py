@@ -139,6 +139,15 @@ def test_a_label_that_looks_like_a_null_marker_survives_the_export(spark, tmp_pa
     assert {r.c0: r.label for r in back.collect()} == {1: "\\N", 2: None, 3: ""}
 
 
+def test_one_task_exports_files_of_bounded_length(spark, tmp_path):
+    n = csv_export.LINES_PER_FILE + 1
+    rows = spark.range(0, n, 1, 1).select(F.col("id").alias("row_index"), F.lit("turn").alias("event_type"), F.lit("0").alias("label"), F.col("id").alias("timestamp"))
+    csv_export.export_unified_csv(rows.withColumns({c: F.lit(0.5) for c in CHANNELS}), f"{tmp_path}/export")
+    files = list((tmp_path / "export").glob("*.csv"))
+    assert sorted(sum(1 for _ in f.open()) - 1 for f in files) == [1, n - 1]
+    assert csv_export.read_unified_csv(spark, f"{tmp_path}/export", view=None).count() == n
+
+
 def test_a_reset_table_has_a_key_without_nulls(spark, tmp_path):
     table = store.reset(spark, f"{tmp_path}/table")
     assert table.count() == 0
