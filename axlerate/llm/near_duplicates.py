@@ -30,6 +30,8 @@ REST, MANTISSA = 57, 10
 TOLERANCE = 6
 #: Up to how many of the documents in question may have a rare shingle.
 RARE = 8
+#: How many times as many leaders the next round has. Every round has a fixed cost; too many leaders at once are compared in vain.
+MORE = 32
 
 
 def sketch(values: np.ndarray) -> np.ndarray:
@@ -138,17 +140,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stage_table(_sketches(texts), "sketches")
     sets = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = stage_table(sets.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "set-classes")
-    firsts = sets.join(classes.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"]).dropDuplicates(["doc_id", "digest"])
-    firsts = stage_table(firsts.select("doc_id", "n_shingles", "registers"), "distinct-sets")
+    # Equal digests have equal sizes and registers.
+    classes = stage_table(sets.groupBy("digest", "n_shingles", "registers").agg(F.min("doc_id").alias("first_id")), "distinct-sets")
+    firsts = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "registers")
     labels = _connect(firsts, texts, percent)
     # A doc_id that stands for several texts connects their classes.
     text_key = F.xxhash64("digest")
     several = sets.groupBy("doc_id").agg(F.min(text_key).alias("low"), F.max(text_key).alias("high")).where("low < high")
-    shared = sets.join(several.select("doc_id"), "doc_id").join(classes, "digest").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    shared = sets.join(several.select("doc_id"), "doc_id").join(classes.select("digest", "first_id"), "digest").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     if not shared.isEmpty():
         labels = connected_components(shared.unionByName(labels.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))))
-    members = classes.join(labels.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
+    members = classes.select("digest", "first_id").join(labels.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     members = members.select("digest", F.coalesce("component_id", "first_id").alias("component_id"))
     found = sketches.select("doc_id", "n_shingles", F.when(F.expr("n_shingles > 0 and doc_id is not null"), F.col("digest")).alias("digest"))
     return found.join(members, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -190,7 +192,7 @@ def _compare_by_rare_shingles(docs: DataFrame, firsts: DataFrame, texts: DataFra
         pairs = pairs.join(sizes.select(*(F.col(c).alias(f"{c}_{side}" if c != "doc_id" else side) for c in sizes.columns)), side)
     most = F.col("both") + F.least("common_a", "common_b")
     pairs = pairs.where(F.col("component_id_a") != F.col("component_id_b")).where(_could_be_similar(most, F.col("n_shingles_a"), F.col("n_shingles_b"), percent))
-    return _similar_pairs(pairs.select("a", "b"), firsts, texts, percent), sizes.drop("component_id")
+    return _similar_pairs(_with_both(pairs.select("a", "b"), firsts, "registers"), texts, percent), sizes.drop("component_id")
 
 
 def _connect(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -215,38 +217,42 @@ def _connect(firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
     leads = members.where("rank = 1").select("bucket", F.col("doc_id").alias("a"))
     pairs = members.where("rank > 1").select("bucket", F.col("doc_id").alias("b")).join(leads, "bucket").select("a", "b").distinct()
-    labels = connected_components(_similar_pairs(pairs, firsts, texts, percent))
+    labels = connected_components(_similar_pairs(_with_both(pairs, firsts, "registers"), texts, percent))
     rest = divided(members, labels)
     if rest.isEmpty():
         return labels
     undecided = rest.select("doc_id", "component_id").distinct().join(firsts.select("doc_id", "n_shingles"), "doc_id")
     links, sizes = _compare_by_rare_shingles(undecided, firsts, texts, percent)
     labels = add_links(labels, links)
-    # Who can be similar to anyone by common shingles alone, with all buckets of each.
+    # Who can be similar to anyone by common shingles alone, with all buckets of each and its registers.
     rest = rest.drop("component_id").join(sizes.where(100 * F.col("common") >= percent * F.col("n_shingles")), "doc_id")
     buckets = rest.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"))
-    rest = stage_table(rest.join(buckets, "doc_id"), "undecided-members")
+    rest = rest.join(buckets, "doc_id").join(firsts.select("doc_id", "registers"), "doc_id")
+    rest = stage_table(rest, "undecided-members")
     led, leaders = 1, 8
     while True:
         now = divided(rest.where(F.col("n") > led), labels)
         if now.isEmpty():
             return labels
-        heads = now.where(F.col("rank") <= leaders).where(F.col("rank") > led).select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component_id", "n_shingles", "common", "buckets")))
+        heads = now.where(F.col("rank") <= leaders).where(F.col("rank") > led).select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component_id", "n_shingles", "common", "buckets", "registers")))
         possible = (F.col("doc_id") > F.col("doc_id_a")) & (F.col("component_id") != F.col("component_id_a"))
         possible &= _could_be_similar(F.least("common", "common_a"), F.col("n_shingles"), F.col("n_shingles_a"), percent)
         possible &= F.array_min(F.array_intersect("buckets", "buckets_a")) == F.col("bucket")
-        pairs = now.join(heads, "bucket").where(possible).select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b"))
-        labels = add_links(labels, _similar_pairs(pairs, firsts, texts, percent))
-        led, leaders = leaders, leaders * 8
+        pairs = now.join(heads, "bucket").where(possible)
+        pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b"), "registers_a", F.col("registers").alias("registers_b"))
+        labels = add_links(labels, _similar_pairs(pairs, texts, percent))
+        led, leaders = leaders, leaders * MORE
 
 
-def _similar_pairs(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar on their full sets."""
+def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The pairs (a, b) with the column of ``rows`` that belongs to each side."""
+    for side in "ab":
+        pairs = pairs.join(rows.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs
 
-    def with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(rows.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-        return pairs
 
-    likely = stage_table(with_both(pairs, firsts, "registers").where(_may_be_similar(percent)("registers_a", "registers_b")).select("a", "b"), "likely-pairs")
-    return with_both(likely, texts, "text").where(_are_similar(percent)("text_a", "text_b")).select("a", "b")
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, registers_a, registers_b) that are similar on their full sets."""
+    likely = pairs.where(_may_be_similar(percent)("registers_a", "registers_b")).select("a", "b")
+    likely = stage_table(likely, "likely-pairs")
+    return _with_both(likely, texts, "text").where(_are_similar(percent)("text_a", "text_b")).select("a", "b")

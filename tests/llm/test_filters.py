@@ -8,10 +8,12 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from axlerate.llm import components as components_module
 from axlerate.llm import decontamination, license_scan, line_quality
 from axlerate.llm import near_duplicates as near
 from axlerate.llm.components import add_links, connected_components
 from axlerate.llm.near_duplicates import near_duplicates
+from axlerate.sinks.files import stage_table
 
 
 def variants(seed: int, groups: int, each: int, edits: int, length: int = 60) -> list[str]:
@@ -86,6 +88,23 @@ def test_links_added_later_give_the_same_components(spark):
     assert sorted(labels.collect()) == sorted(connected_components(frame(links)).collect())
 
 
+def test_links_are_written_in_few_files_and_no_more_rounds_than_needed(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components_module, "stage_table", lambda df, name: written.append(stage_table(df, name)) or written[-1])
+    many = {"spark.sql.shuffle.partitions": "80", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in many}
+    links = spark.range(1, 2000).select(F.col("id").alias("a"), (F.col("id") % 7).alias("b")).where("a > 6")
+    try:
+        for k, v in many.items():
+            spark.conf.set(k, v)
+        labels = connected_components(links)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {tuple(r) for r in labels.collect()} == {(k, k % 7) for k in range(7, 2000)}
+    assert len(written) == 1 and len(written[0].inputFiles()) <= components_module.FILES
+
+
 def test_near_duplicates_of_nothing_and_without_ids(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     row = near_duplicates(spark.createDataFrame([(None, "some text")], "doc_id long, text string")).first()
