@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from axlerate.llm.components import add_links, connected_components
 from axlerate.llm.shingles import shingle_sets
-from axlerate.llm.worker_cache import give_back
+from axlerate.llm.worker_cache import drop, give_back
 from axlerate.sinks.files import stage_table
 
 BUCKETS, BANDS = 128, 32
@@ -75,21 +75,23 @@ def estimate(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (same / np.maximum(used, 1) - chance) / (1 - chance), used
 
 
+def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    drop()
+    for batch in batches:
+        sizes, digests, registers = [], [], []
+        for values in shingle_sets(batch.column(1)):
+            sizes.append(len(values))
+            digests.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
+            registers.append(sketch(values).tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(registers, pa.binary())],
+            ["doc_id", "n_shingles", "digest", "registers"],
+        )
+    give_back()
+
+
 def _sketches(docs: DataFrame) -> DataFrame:
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, digests, registers = [], [], []
-            for values in shingle_sets(batch.column(1)):
-                sizes.append(len(values))
-                digests.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
-                registers.append(sketch(values).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(registers, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "registers"],
-            )
-        give_back()
-
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, n_shingles long, digest binary, registers binary")
+    return docs.select("doc_id", "text").mapInArrow(_sketch_rows, "doc_id long, n_shingles long, digest binary, registers binary")
 
 
 def _registers(column: pa.Array) -> np.ndarray:

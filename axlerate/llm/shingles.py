@@ -7,8 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Words in a shingle, and bytes of text hashed at a time.
-SIZE, AT_ONCE = 5, 8_000_000
+#: Words in a shingle, and bytes of text hashed at a time; hashing takes some 35 times their memory.
+SIZE, AT_ONCE = 5, 1_000_000
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 

@@ -2,7 +2,8 @@
 
 Spark uses a worker for many tasks, one stage after another. Each operator may keep one costly
 object there, such as a vocabulary with the words met so far. The next operator's object takes
-its place, so that a pipeline needs the memory of its largest stage, not of all stages together. For the same
+its place, and an operator that needs much memory but keeps nothing drops it, so that a pipeline
+needs the memory of its largest stage, not of all stages together. For the same
 reason a task that has read many texts gives the memory that it no longer uses back to the machine.
 """
 
@@ -21,12 +22,17 @@ _kept: dict[Hashable, object] = {}
 def keep(key: Hashable, make: Callable[[], T]) -> T:
     """The object kept under ``key``; if another is kept, that is dropped before this one is made."""
     if key not in _kept:
-        _kept.clear()
-        give_back()
+        drop()
         _kept[key] = make()
     return _kept[key]
 
 
+def drop() -> None:
+    """Drops what an earlier operator has kept."""
+    _kept.clear()
+    give_back()
+
+
 def give_back() -> None:
     """Returns unused memory that the allocators of Arrow and, on Linux, of C hold on to."""
     pa.default_memory_pool().release_unused()

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from axlerate.llm import components as components_module
-from axlerate.llm import decontamination, license_scan, line_quality
+from axlerate.llm import decontamination, license_scan, line_quality, worker_cache
 from axlerate.llm import near_duplicates as near
 from axlerate.llm.components import add_links, connected_components
 from axlerate.llm.near_duplicates import near_duplicates
+from axlerate.llm.shingles import shingle_sets
 from axlerate.sinks.files import stage_table
 
 
@@ -111,6 +114,25 @@ def test_near_duplicates_of_nothing_and_without_ids(spark):
     assert (row.n_shingles, row.component_id) == (1, None)
 
 
+def test_shingling_many_texts_takes_little_memory():
+    texts = pa.array([f"{k} some words of a text " * 80 for k in range(4000)])
+    tracemalloc.start()
+    try:
+        n = sum(1 for values in shingle_sets(texts) if len(values))
+        assert n == len(texts) and tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_sketching_drops_what_an_earlier_operator_kept():
+    worker_cache.keep("vocabulary", dict)
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["a text"])], ["doc_id", "text"])
+    assert [b.num_rows for b in near._sketch_rows(iter([batch]))] == [1]
+    made = []
+    worker_cache.keep("vocabulary", lambda: made.append("again"))
+    assert made == ["again"]
+
+
 def test_overlaps_equal_a_search_for_every_window(spark, odd_docs):
     rng = random.Random(3)
     items = [(k, " ".join(rng.choices("abcd", k=rng.randrange(1, 30)))) for k in range(12)] + [(50, None), (None, "a b"), (51, "..."), (0, "d d a")]
