@@ -37,6 +37,8 @@ class WordEncoder(dict):
         self._runs = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+" if spaces else f"[^{WHITE}]+").findall
         # A letter looks the same to the model whatever letters are around it.
         self._shown = {ord(c): self._show(c) for c in " " + "".join(filter(_LETTERS, map(chr, range(0x250))))}
+        # Texts with none of these have a single space or line break before each word but the first.
+        self._uneven = ["\0", *(a + b for a in " \n" for b in " \n"), *sorted(set(WHITE) - {" ", "\n"})]
         self._spaces, self._older = spaces, {}
         self._held, self._keep = 0, keep_bytes // 2
 
@@ -51,16 +53,20 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, self._words(text)))
 
     def _words(self, text: str) -> list[str]:
+        if self._spaces:
+            if not text or any(map(text.__contains__, self._uneven)):
+                return self._runs(text)
+            return text.replace(" ", "\0 ").replace("\n", "\0\n").removeprefix("\0").split("\0")
         # str.split also splits at four control characters that are not white space in Unicode.
-        if self._spaces or any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return self._runs(text)
-        return text.split()
+        return self._runs(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
     def __missing__(self, word: str) -> bytes:
         ids = self._older.get(word)
         if ids is None:
-            found = _LETTERS(word)
-            if not found:
+            letters = word[1:] if word[0] == " " else word
+            if letters.isascii() and letters.isalpha():
+                ids = self._merge_letters(word)
+            elif not (found := _LETTERS(word)):
                 ids = self._merge(word)
             elif found[2]:
                 ids = self[found[1]] + self[found[2]]

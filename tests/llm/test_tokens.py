@@ -34,6 +34,17 @@ def test_cached_words_give_the_tokenizers_ids(tokenizers_dir, name, spaces):
         assert ids(encoder.encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_even_texts_are_split_without_a_pattern(tokenizers_dir):
+    encoder = WordEncoder(os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
+    runs, encoder._runs = encoder._runs, lambda text: ["by pattern"]
+    assert encoder._words("\nab c\nd, é 3 ") == ["\nab", " c", "\nd,", " é", " 3", " "]
+    for text in ["", "a  b", "a \nb", "a\0 b", "a\tb", "a\u3000b"]:
+        assert encoder._words(text) == ["by pattern"]
+    encoder._runs = runs
+    for text in random_texts(3000):
+        assert encoder._words(text) == runs(text), repr(text)
+
+
 def test_counts_follow_the_librarys_ties_and_unknowns():
     vocabulary = [("<unk>", 0.0), ("▁", -2.0), ("a", -1.0), ("b", -1.0), ("ab", -2.0), ("ba", -2.0), ("▁a", -3.0), ("aba", -3.0), ("s", -1.5)]
     tokenizer = Tokenizer(models.Unigram(vocabulary, 0, False))
